@@ -61,7 +61,7 @@ def parse_date(text: Column | str, fmt: str) -> Column:
     Day and month must have the pattern's width and the date must exist;
     otherwise null. ``try_to_date`` enforces both in Spark 4.
     """
-    return F.try_to_date(_col(text), F.lit(fmt))
+    return F.try_to_date(_col(text), fmt)
 
 
 def date_shape_regex(fmt: str) -> str:

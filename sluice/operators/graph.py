@@ -12,6 +12,7 @@ def components_by_shared_key(
     edges: DataFrame,
     node: str,
     key: str,
+    nodes: DataFrame | None = None,
     max_iterations: int = 100,
 ) -> DataFrame:
     """Group nodes that are linked, transitively, by sharing a ``key`` value.
@@ -22,11 +23,21 @@ def components_by_shared_key(
     two joins, and its result is checkpointed to the session's checkpoint
     directory so that lineage stays short and a lost executor only repeats one
     round. Returns (node, component_id, component_size) where component_id is
-    the least node of the component.
+    the least node of the component. ``nodes`` adds nodes that may have no
+    edge (each is then a component of its own); edges with a null key or
+    node are ignored.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    pairs = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
-    labels = pairs.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    pairs = (
+        edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
+        .where(F.col("n").isNotNull() & F.col("k").isNotNull())
+        .distinct()
+        .checkpoint()
+    )
+    ids = pairs.select("n")
+    if nodes is not None:
+        ids = ids.union(nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()))
+    labels = ids.distinct().withColumn("label", F.col("n")).checkpoint()
     for _ in range(max_iterations):
         key_label = pairs.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
         node_label = pairs.join(key_label, "k").groupBy("n").agg(F.min("label").alias("new_label"))

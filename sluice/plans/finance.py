@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions import default_with_flag, extract_number, parse_date, parse_number
 from sluice.operators import (
@@ -94,6 +95,11 @@ class WorkOrderFeed:
     cost_column: str
     cost_mode: str = "number"
     cost_pattern: str = r"[\d.]+"
+    landing_dir: str = ""
+
+    @property
+    def raw_table(self) -> str:
+        return f"contractor_{self.contractor_id.lower()}_raw"
 
     def cost(self) -> Column:
         if self.cost_mode == "extract":
@@ -107,16 +113,44 @@ class WorkOrderFeed:
 
 
 # The three contractor feeds: id, zone, description, date (with its pattern)
-# and cost columns, and how cost is written.
+# and cost columns, how cost is written, and the landing folder of the files.
 WORK_ORDER_FEEDS = (
     WorkOrderFeed("A", "contractor_a_workorders", "work_order_id", "site_location", "work_description",
-                  "date_completed", "yyyy-MM-dd", "cost_sgd", "number"),
+                  "date_completed", "yyyy-MM-dd", "cost_sgd", "number", landing_dir="contractor_a"),
     WorkOrderFeed("B", "contractor_b_workorders", "WO_Number", "Location", "Desc",
-                  "CompletionDate", "dd/MM/yyyy", "Amount", "number"),
+                  "CompletionDate", "dd/MM/yyyy", "Amount", "number", landing_dir="contractor_b"),
     WorkOrderFeed("C", "contractor_c_workorders", "id", "loc_id", "notes",
-                  "completed_on", "yyyy/MM/dd", "charge", "extract"),
+                  "completed_on", "yyyy/MM/dd", "charge", "extract", landing_dir="contractor_c"),
 )
 
+# Pinned types of the invoice page documents, so that every batch of pages
+# lands with the same schema whatever the numbers in it look like.
+INVOICE_PAGE_HINTS = T.StructType([
+    T.StructField("meta", T.StructType([
+        T.StructField("page", T.LongType()),
+        T.StructField("page_size", T.LongType()),
+        T.StructField("total_pages", T.LongType()),
+    ])),
+    T.StructField("data", T.ArrayType(T.StructType([
+        T.StructField("invoice_id", T.StringType()),
+        T.StructField("cost_center", T.StringType()),
+        T.StructField("vendor", T.StructType([
+            T.StructField("id", T.StringType()),
+            T.StructField("name", T.StringType()),
+        ])),
+        T.StructField("site_zone", T.StringType()),
+        T.StructField("currency", T.StringType()),
+        T.StructField("invoice_date", T.StringType()),
+        T.StructField("project_code", T.StringType()),
+        T.StructField("line_items", T.ArrayType(T.StructType([
+            T.StructField("line_no", T.LongType()),
+            T.StructField("description", T.StringType()),
+            T.StructField("qty", T.LongType()),
+            T.StructField("unit_cost", T.DoubleType()),
+        ]))),
+    ]))),
+])
+
 
 def invoice_exploded(pages: DataFrame) -> DataFrame:
     """One row per invoice of each page (null or empty pages give none),

@@ -109,16 +109,18 @@ def mask_contact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def masked_pii_read(
     spark: SparkSession,
     tables_dir: str,
-    reader: str = "analyst_01",
+    reader: str | None = None,
     group: str = PRIVILEGED_GROUP,
 ) -> DataFrame:
-    """Personal-data table as ``reader`` sees it: clear contact numbers for
-    members of ``group`` in ``reader_groups``, masked for everyone else."""
+    """Personal-data table as ``reader`` (by default the session's current
+    user) sees it: clear contact numbers for members of ``group`` in
+    ``reader_groups``, masked for everyone else."""
     pii = pii_customer(spark, tables_dir).select(
         "account_id", "customer_name", "address", "contact_number"
     )
     groups = read_table(spark, tables_dir, "reader_groups")
-    return masked(pii, {"contact_number": mask_tail}, is_member(groups, reader, group))
+    who = F.current_user() if reader is None else F.lit(reader)
+    return masked(pii, {"contact_number": mask_tail}, is_member(groups, who, group))
 
 
 def billing_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -55,11 +57,20 @@ class Warehouse:
 
     def register(self, layer: str, name: str, comment: str | None = None) -> str:
         """(Re)create the catalog entry of a table stored at its path."""
+        return self.register_path(layer, name, self.path(layer, name), comment)
+
+    def register_path(self, layer: str, name: str, location: str, comment: str | None = None) -> str:
+        """(Re)create the catalog entry of table ``name`` stored at
+        ``location``, with its comment and layer tag. Batch-appended tables
+        are registered with their batches' schemas merged."""
         db = self.database(layer)
         full = f"`{db}`.`{name}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
         self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        ddl = f"CREATE TABLE {full} USING parquet LOCATION {_sql_text(self.path(layer, name))}"
+        ddl = (
+            f"CREATE TABLE {full} USING parquet OPTIONS (mergeSchema 'true') "
+            f"LOCATION {_sql_text(location)}"
+        )
         if comment:
             ddl += f" COMMENT {_sql_text(comment)}"
         ddl += f" TBLPROPERTIES ('quality' = {_sql_text(layer)})"
@@ -71,3 +82,45 @@ class Warehouse:
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
         return reader.parquet(self.path(layer, name))
+
+
+@dataclass
+class VersionedTable:
+    """A table replaced as a whole by each micro-batch of a stream.
+
+    Every write goes to its own folder ``v=<version>`` and is then recorded in
+    ``_commits``; readers take the newest recorded version, so they never see
+    a version that is still being written. Writing a version again (a batch
+    replayed after a failure) replaces that folder with the same content.
+    Old versions are kept; removing them is left to the table's owner.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path.rstrip('/')}/v={version:012d}"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_commits"
+
+    def write_version(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
+        record = self.spark.range(1).select(
+            F.lit(version).cast("long").alias("version"), F.current_timestamp().alias("committed_at")
+        )
+        record.write.mode("append").parquet(self.commits_path)
+
+    def latest_version(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(self.commits_path).agg(F.max("version")).collect()[0]
+        except AnalysisException:
+            return None
+        return row[0]
+
+    def read(self) -> DataFrame:
+        version = self.latest_version()
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        return self.spark.read.parquet(self.version_path(version))

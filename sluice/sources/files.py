@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.session import ensure_checkpoint_dir
-
 SOURCE_FILE = "_source_file"
 INGEST_TS = "_ingest_ts"
 RESCUED = "_rescued_data"
@@ -71,7 +69,7 @@ class FileFeed:
     relative_to: str | None = None
     tags: Mapping[str, str] = field(default_factory=dict)
     schema_hints: T.StructType | None = None
-    max_columns: int = 256
+    max_columns: int = 4096
 
 
 def _path_part(uri: str) -> str:
@@ -89,51 +87,86 @@ def relative_path(path: Column, root: str | None) -> Column:
     return F.when(pos > 0, rest).otherwise(path)
 
 
-def read_csv_by_header(spark: SparkSession, paths: list[str], max_columns: int = 256) -> DataFrame:
-    """Rows of headered CSV files with values bound by each file's header.
+def relative_name(path: str, root: str | None) -> str:
+    """Python twin of ``relative_path`` for one path."""
+    if not root:
+        return path
+    marker = _path_part(root) + "/"
+    pos = path.find(marker)
+    return path[pos + len(marker):] if pos >= 0 else path
 
-    Returns the union of header names (in first-seen order) as string
-    columns, plus ``line_no`` (data record within its file, from 1),
-    ``_rescued_data`` (surplus fields as a JSON array, else null) and the
-    file's ``_path`` and ``_mtime``.
-    """
-    ensure_checkpoint_dir(spark)
-    wide = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max_columns)])
-    raw = (
+
+def _positional_csv(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+    wide = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    return (
         spark.read.schema(wide)
         .option("header", "false")
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .csv(paths)
         .select(
-            F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_values"),
+            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_values"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_modification_time").alias("_mtime"),
             F.monotonically_increasing_id().alias("_pos"),
         )
-        # Positions are only meaningful for this one read; freeze them.
-        .checkpoint()
-    )
-    # A file is never split across partitions here, so its records carry
-    # consecutive positions and the smallest one is its header.
-    starts = raw.groupBy("_path").agg(F.min("_pos").alias("_start"))
-    # One row per file of this batch: bounded by the batch's file count.
-    positioned = raw.join(F.broadcast(starts), "_path").withColumn(
-        LINE, F.col("_pos") - F.col("_start")
-    )
-    headers = positioned.where(F.col(LINE) == 0).select(
-        "_path", F.filter("_values", lambda x: x.isNotNull()).alias("_header")
     )
+
+
+def read_csv_by_header(
+    spark: SparkSession, paths: list[str], initial_columns: int = 32, max_columns: int = 4096
+) -> DataFrame:
+    """Rows of headered CSV files with values bound by each file's header.
+
+    Returns the union of header names (in first-seen order) as string
+    columns, plus ``line_no`` (data record within its file, from 1),
+    ``_rescued_data`` (fields beyond the file's header as a JSON array, else
+    null) and the file's ``_path`` and ``_mtime``.
+
+    Multi-line CSV files are never split, so a file's records occupy
+    consecutive positions of one input partition, and the record at its
+    smallest position is its header. Positions come from
+    ``monotonically_increasing_id``, which is reproducible for the same file
+    listing, so the header pass and the data pass agree. The header pass
+    also finds the widest record; the positional schema is widened until no
+    record can have been cut, so no field is dropped.
+    """
+    width = initial_columns
+    while True:
+        raw = _positional_csv(spark, paths, width)
+        filled = F.array_max(F.transform("_values", lambda x, i: F.when(x.isNotNull(), i + 1)))
+        # One row per file of this batch, combined map-side.
+        firsts = raw.groupBy("_path").agg(
+            F.min_by("_values", "_pos").alias("_header"),
+            F.min("_pos").alias("_start"),
+            F.max(filled).alias("_fields"),
+        ).collect()
+        widest = max((r["_fields"] or 0 for r in firsts), default=0)
+        if widest < width:
+            break
+        if width >= max_columns:
+            raise ValueError(f"records have {max_columns} or more fields; raise max_columns")
+        width = min(width * 4, max_columns)
     names: list[str] = []
-    for row in headers.select("_header").distinct().collect():
-        if len(row["_header"]) >= max_columns:
-            raise ValueError(f"a header has {max_columns} or more columns; raise max_columns")
-        for n in row["_header"]:
-            if n not in names:
+    headers = []
+    for row in firsts:
+        fields = list(row["_header"])
+        present = [i for i, x in enumerate(fields) if x is not None]
+        size = present[-1] + 1 if present else 0
+        for n in fields[:size]:
+            if n is not None and n not in names:
                 names.append(n)
-    data = positioned.where(F.col(LINE) > 0).join(F.broadcast(headers), "_path")
-    width = F.size("_header")
-    surplus = F.filter(F.slice("_values", width + 1, max_columns), lambda x: x.isNotNull())
+        headers.append((row["_path"], row["_start"], fields[:size], size))
+    header_df = spark.createDataFrame(
+        headers, "_path string, _start long, _header array<string>, _width int"
+    )
+    # Bounded by the batch's file count.
+    data = (
+        raw.join(F.broadcast(header_df), "_path")
+        .withColumn(LINE, F.col("_pos") - F.col("_start"))
+        .where(F.col(LINE) > 0)
+    )
+    surplus = F.filter(F.slice("_values", F.col("_width") + 1, width), lambda x: x.isNotNull())
     cols = [
         F.get(F.col("_values"), F.array_position("_header", F.lit(n)).cast("int") - 1).alias(n)
         for n in names
@@ -188,14 +221,14 @@ def landed_rows(
     from ``arrivals`` (source_file, landed_at) when it lists the file, else
     the file's modification time."""
     if feed.fmt == "csv":
-        rows = read_csv_by_header(spark, paths, feed.max_columns)
+        rows = read_csv_by_header(spark, paths, max_columns=feed.max_columns)
     elif feed.fmt == "json":
         rows = read_json_documents(spark, paths, feed.schema_hints)
     else:
         raise ValueError(f"unsupported format {feed.fmt!r}")
     rows = rows.withColumn(SOURCE_FILE, relative_path(F.col("_path"), feed.relative_to))
     if arrivals is not None:
-        rel = [r[0] for r in rows.select(SOURCE_FILE).distinct().collect()]
+        rel = [relative_name(p, feed.relative_to) for p in paths]
         # At most one row per file of this batch.
         landed = (
             arrivals.where(F.col("source_file").isin(rel))

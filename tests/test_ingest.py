@@ -150,3 +150,15 @@ def test_upsert_keeps_latest_whatever_the_arrival_order(spark, tmp_dir, order):
         )
     got = {r.account_id: r.contact_number for r in target.read().collect()}
     assert got == {"A1": "1004", "A2": None, "A3": "3000"}
+
+
+def test_positional_schema_widens_until_no_field_is_cut(spark, landing):
+    from sluice.sources.files import read_csv_by_header
+
+    _, root = landing
+    paths = [f"{root}/billing/f1.csv", f"{root}/billing/f2.csv"]
+    narrow = read_csv_by_header(spark, paths, initial_columns=2)
+    wide = read_csv_by_header(spark, paths, initial_columns=64)
+    cols = ["account_id", "meter_id", "contact_number", "line_no", "_rescued_data"]
+    assert sorted(map(repr, narrow.select(cols).collect())) == sorted(map(repr, wide.select(cols).collect()))
+    assert narrow.where("_rescued_data = '[\"surplus\"]'").count() == 1

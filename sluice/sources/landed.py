@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.dedup import drop_copies
 from sluice.operators.reshape import union_all
 
 FILE_COL = "source_file"
@@ -51,7 +50,10 @@ def bronze_from_landed(
     data = [c for c in names if c not in (FILE_COL, LANDED_COL, LINE_COL)]
     rows = union_all(frames, allow_missing=True)
     if drop_file_copies:
-        rows = drop_copies(rows)
+        key = [FILE_COL, LINE_COL] if LINE_COL in names else [FILE_COL]
+        # Rows sharing (file, line) are copies of one landed row; keying the
+        # de-duplication on them lets unused columns be pruned from the scan.
+        rows = rows.dropDuplicates(key)
     cols = [F.col(c) for c in data]
     if LINE_COL in names:
         cols.append(F.col(LINE_COL))

@@ -176,3 +176,17 @@ def approx_distinct_meters_by_zone(spark: SparkSession, tables_dir: str) -> Data
 
 def consumption_quantiles_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.consumption_quantiles_by_zone(_transactions(spark, tables_dir))
+
+
+def consumption_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest monthly reading of each account scored against its history."""
+    from sluice.plans.billing_models import consumption_anomaly_scores
+
+    return consumption_anomaly_scores(_transactions(spark, tables_dir))
+
+
+def overdue_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each account's next billed month is overdue."""
+    from sluice.plans.billing_models import overdue_risk_scores
+
+    return overdue_risk_scores(_transactions(spark, tables_dir))

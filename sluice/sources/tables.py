@@ -124,3 +124,64 @@ class VersionedTable:
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(self.version_path(version))
+
+
+@dataclass
+class PartitionVersionedTable:
+    """A table whose partitions (values of ``column``) are replaced one by one.
+
+    A write stores the new rows of some partitions as version ``v=<id>`` and
+    records (version, partition) in ``_commits``. The current table is, per
+    partition, the rows of its newest recorded version; reading it joins the
+    versions with that (small) mapping, which prunes the folders of
+    superseded versions. ``before`` reads the table as it stood before a
+    version, so recomputing a replayed version sees the same input.
+    """
+
+    spark: SparkSession
+    path: str
+    column: str
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.path.rstrip('/')}/data"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.path.rstrip('/')}/_commits"
+
+    def current_versions(self, before: int | None = None) -> DataFrame | None:
+        """(partition, version) of the newest recorded version per partition."""
+        try:
+            commits = self.spark.read.parquet(self.commits_path)
+        except AnalysisException:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        return commits.groupBy("part").agg(F.max("version").alias("v"))
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """Current rows (``None`` before the first write). Only the version
+        folders that hold current partitions are opened."""
+        latest = self.current_versions(before)
+        if latest is None:
+            return None
+        # One row per partition value of the table.
+        mapping = latest.collect()
+        if not mapping:
+            return None
+        versions = sorted({r["v"] for r in mapping})
+        data = self.spark.read.option("basePath", self.data_path).parquet(
+            *[f"{self.data_path}/v={v}" for v in versions]
+        )
+        keep = F.broadcast(
+            self.spark.createDataFrame([(r["part"], r["v"]) for r in mapping], "part string, _v long")
+        )
+        joined = data.join(keep, (data["v"] == keep["_v"]) & (data[self.column] == keep["part"]))
+        return joined.select(*[data[c] for c in data.columns if c != "v"])
+
+    def write(self, df: DataFrame, version: int, parts: list[str]) -> None:
+        """Replace partitions ``parts`` with the rows of ``df``."""
+        df.write.mode("overwrite").parquet(f"{self.data_path}/v={version}")
+        record = self.spark.createDataFrame([(version, p) for p in parts], "version long, part string")
+        record.write.mode("append").parquet(self.commits_path)

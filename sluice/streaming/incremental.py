@@ -1,10 +1,9 @@
 """Incremental versions of the billing summary and the finance silver tables.
 
 * The zone-by-period billing summary keeps, in streaming state, the latest
-  row per (account, period); after every micro-batch the transactions and the
-  summary are rebuilt from that keyed state (one row per transaction), never
-  from all of bronze. A later row for an account and period replaces the
-  earlier one, which thereby stops counting.
+  row per (account, period); each micro-batch rebuilds only the billing
+  periods whose pairs changed, never all of bronze. A later row for an
+  account and period replaces the earlier one, which thereby stops counting.
 * Work orders and invoice pages need no state: each micro-batch of new files
   is mapped, validated and appended to the accepted and quarantine tables,
   one folder per batch, so a replayed batch replaces its own output.
@@ -22,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.plans import billing as billing_plan
 from sluice.plans import finance as finance_plan
 from sluice.sources.files import FileFeed, stream_landed_files, write_batch
-from sluice.sources.tables import VersionedTable
+from sluice.sources.tables import PartitionVersionedTable
 from sluice.streaming.upsert import latest_per_key
 
 TRANSACTION_SOURCE_COLUMNS = (
@@ -32,31 +31,55 @@ TRANSACTION_SOURCE_COLUMNS = (
 
 def billing_summary_incremental(
     bronze_stream: DataFrame,
-    transactions: VersionedTable,
-    summary: VersionedTable,
+    transactions: PartitionVersionedTable,
+    summary: PartitionVersionedTable,
     checkpoint: str,
 ) -> StreamingQuery:
     """Keep ``transactions`` and the zone-by-period ``summary`` current with a
-    stream of bronze billing rows; returns the finished query."""
+    stream of bronze billing rows; returns the finished query.
+
+    The streaming state holds the latest row per (account, period) and emits,
+    per micro-batch, only the pairs whose latest row changed. Only the
+    billing periods those pairs fall in are rebuilt: their transactions are
+    the previous ones with the changed pairs replaced, and their summary rows
+    are recomputed from those transactions. Both tables are partitioned by
+    billing period, so work per batch follows the periods it touches.
+    """
     rows = bronze_stream.where(F.col("account_id").isNotNull() & F.col("billing_period").isNotNull())
     latest = latest_per_key(
         rows, ["account_id", "billing_period"], billing_plan.LATEST_ORDER, TRANSACTION_SOURCE_COLUMNS
     )
+    staging = f"{transactions.path.rstrip('/')}/_changes"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tx = batch.select(
+        spark = batch.sparkSession
+        changed_path = f"{staging}/batch_id={batch_id}"
+        batch.select(
             "account_id", "billing_period", "service_zone", "amount_billed",
             billing_plan.payment_status_clean().alias("payment_status_clean"),
             billing_plan.consumption_m3().alias("consumption_value_m3"),
-        ).withColumn("is_suspect_reading", F.col("consumption_value_m3") < 0)
-        transactions.write_version(tx, batch_id)
-        # The summary is built from the version just written, so the keyed
-        # state is evaluated once per batch.
-        written = batch.sparkSession.read.parquet(transactions.version_path(batch_id))
-        summary.write_version(billing_plan.fct_consumption_billing(written), batch_id)
+        ).withColumn("is_suspect_reading", F.col("consumption_value_m3") < 0).write.mode(
+            "overwrite"
+        ).parquet(changed_path)
+        changed = spark.read.parquet(changed_path)
+        # Billing periods touched by this batch: bounded by the calendar.
+        parts = [r[0] for r in changed.select("billing_period").distinct().collect()]
+        if not parts:
+            return
+        previous = transactions.read(before=batch_id)
+        if previous is None:
+            rebuilt = changed
+        else:
+            kept = previous.where(F.col("billing_period").isin(parts)).join(
+                changed.select("account_id", "billing_period"), ["account_id", "billing_period"], "left_anti"
+            )
+            rebuilt = kept.unionByName(changed)
+        transactions.write(rebuilt, batch_id, parts)
+        written = spark.read.parquet(f"{transactions.data_path}/v={batch_id}")
+        summary.write(billing_plan.fct_consumption_billing(written), batch_id, parts)
 
     query = (
-        latest.writeStream.outputMode("complete")
+        latest.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -162,3 +162,57 @@ def test_positional_schema_widens_until_no_field_is_cut(spark, landing):
     cols = ["account_id", "meter_id", "contact_number", "line_no", "_rescued_data"]
     assert sorted(map(repr, narrow.select(cols).collect())) == sorted(map(repr, wide.select(cols).collect()))
     assert narrow.where("_rescued_data = '[\"surplus\"]'").count() == 1
+
+
+BILLING_STREAM_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in (
+        "account_id", "billing_period", "service_zone", "amount_billed", "payment_status",
+        "consumption_value", "consumption_unit", "_source_file")]
+    + [T.StructField("line_no", T.LongType()), T.StructField("_ingest_ts", T.TimestampType())]
+)
+
+
+def test_incremental_summary_follows_superseding_rows(spark, tmp_dir):
+    from sluice.operators import keep_latest
+    from sluice.plans import billing as plan
+    from sluice.plans.billing import fct_consumption_billing
+    from sluice.sources.tables import PartitionVersionedTable
+    from sluice.streaming.incremental import billing_summary_incremental
+
+    # Made-up bills: A2's 2024-01 bill is re-sent later for another zone, so
+    # the (East, 2024-01) group empties; A1's 2024-02 bill is corrected.
+    loads = [
+        [("A1", "2024-01", "North", "10.00", "PAID", "1500", "L", "f0", 1, "2024-02-01 00:00:00"),
+         ("A2", "2024-01", "East", "5.00", None, "-3", "m3", "f0", 2, "2024-02-01 00:00:00")],
+        [("A1", "2024-02", "North", "7.00", "Pend", "n/a", "m3", "f1", 1, "2024-03-01 00:00:00")],
+        [("A2", "2024-01", "North", "6.00", "PAID", "4", "m3", "f2", 1, "2024-03-05 00:00:00"),
+         ("A1", "2024-02", "North", "8.00", "PAID", "2", "m3", "f2", 2, "2024-03-05 00:00:00")],
+    ]
+    src = f"{tmp_dir}/bronze"
+    tx = PartitionVersionedTable(spark, f"{tmp_dir}/tx", "billing_period")
+    summary = PartitionVersionedTable(spark, f"{tmp_dir}/summary", "billing_period")
+    seen = []
+    for i, load in enumerate(loads):
+        seen += load
+        spark.createDataFrame(load, "account_id string, billing_period string, service_zone string, amount_billed string, payment_status string, consumption_value string, consumption_unit string, _source_file string, line_no long, t string") \
+            .select(*[c for c in BILLING_STREAM_SCHEMA.fieldNames() if c != "_ingest_ts"], F.col("t").cast("timestamp").alias("_ingest_ts")) \
+            .write.mode("overwrite").parquet(f"{src}/batch_id={i}")
+        billing_summary_incremental(read_stream(spark, src, BILLING_STREAM_SCHEMA), tx, summary, f"{tmp_dir}/ck")
+        got = sorted(map(repr, summary.read().collect()))
+        expected_tx = spark.createDataFrame(
+            seen,
+            "account_id string, billing_period string, service_zone string, amount_billed string, payment_status string, consumption_value string, consumption_unit string, _source_file string, line_no long, t string",
+        )
+        latest = keep_latest(
+            expected_tx.withColumn("_ingest_ts", F.col("t").cast("timestamp")),
+            ["account_id", "billing_period"], ["_ingest_ts", "_source_file", "line_no"],
+            ["service_zone", "amount_billed", "payment_status", "consumption_value", "consumption_unit"],
+        )
+        transactions = latest.select(
+            "account_id", "billing_period", "service_zone", "amount_billed",
+            plan.payment_status_clean().alias("payment_status_clean"),
+            plan.consumption_m3().alias("consumption_value_m3"),
+        ).withColumn("is_suspect_reading", F.col("consumption_value_m3") < 0)
+        assert got == sorted(map(repr, fct_consumption_billing(transactions).collect()))
+    final = {(r.service_zone, r.billing_period): r.total_accounts for r in summary.read().collect()}
+    assert final == {("North", "2024-01"): 2, ("North", "2024-02"): 1}

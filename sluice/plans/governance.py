@@ -90,3 +90,23 @@ def create_masked_view(
             exprs.append(f"`{c}`")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {', '.join(exprs)} FROM {table}")
     return view
+
+
+def apply_governance(
+    spark: SparkSession,
+    groups: DataFrame,
+    pii_table: str = "silver.pii_customer",
+    masked_view: str = "pii_customer_masked",
+    comments: dict[str, str] | None = None,
+    group: str = PRIVILEGED_GROUP,
+) -> DataFrame:
+    """Apply governance once the silver tables exist: install the mask
+    function, expose the personal-data table through a view that masks
+    contact numbers per reader, set table comments, and return every user's
+    effective privileges under the access policy."""
+    groups.createOrReplaceTempView("_reader_groups")
+    mask = register_mask_function(spark)
+    create_masked_view(spark, pii_table, masked_view, "_reader_groups", group, mask)
+    for table, text in (comments or {}).items():
+        spark.sql(f"COMMENT ON TABLE {table} IS '" + text.replace("'", "\\'") + "'")
+    return effective_access(groups, grants_table(spark))

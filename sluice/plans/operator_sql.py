@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the single-operator queries."""
 
 from sluice.plans.billing_sql import BRONZE_CTE, _num
-from sluice.plans.finance_sql import _date
+from sluice.plans.finance_sql import FINANCE_CTE, _date
 
 SCAN_TABLE_SQL = "SELECT * FROM billing_extract"
 
@@ -53,3 +53,15 @@ SELECT 'B', WO_Number, line_no, source_file, landed_at FROM (SELECT DISTINCT * F
 UNION ALL
 SELECT 'C', id, line_no, source_file, landed_at FROM (SELECT DISTINCT * FROM contractor_c_workorders)
 """
+
+QUARANTINE_SUMMARY_SQL = "WITH " + BRONZE_CTE + "," + FINANCE_CTE + """
+SELECT reject_table, _dq_reason, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT 'reject_customer_raw' AS reject_table, _dq_reason FROM account_validated WHERE _dq_reason IS NOT NULL
+  UNION ALL
+  SELECT 'reject_billing_transaction', _dq_reason FROM billing_validated WHERE _dq_reason IS NOT NULL
+  UNION ALL
+  SELECT 'reject_invoice', _dq_reason FROM invoice_exploded WHERE _dq_reason IS NOT NULL
+  UNION ALL
+  SELECT 'reject_contractor_workorder', _dq_reason FROM contractor_reconciled WHERE _dq_reason IS NOT NULL
+) GROUP BY reject_table, _dq_reason
+"""

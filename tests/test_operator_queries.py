@@ -6,6 +6,7 @@ import pytest
 
 from sluice.plans import operator_sql as sql
 from sluice.queries import operators as q
+from sluice.queries import overview
 
 from conftest import assert_same_rows
 
@@ -16,6 +17,7 @@ CASES = [
     ("pii_split", q.pii_split, sql.PII_SPLIT_SQL),
     ("parse_number", q.parse_number_profile, sql.PARSE_NUMBER_PROFILE_SQL),
     ("parse_date", q.parse_date_profile, sql.PARSE_DATE_PROFILE_SQL),
+    ("quarantine_summary", overview.quarantine_summary, sql.QUARANTINE_SUMMARY_SQL),
 ]
 
 

@@ -128,21 +128,23 @@ def read_csv_by_header(
     smallest position is its header. Positions come from
     ``monotonically_increasing_id``, which is reproducible for the same file
     listing, so the header pass and the data pass agree. The header pass
-    also finds the widest record; the positional schema is widened until no
-    record can have been cut, so no field is dropped.
+    also checks whether any record fills the last slot of the positional
+    schema, and widens the schema until none does, so surplus fields are
+    kept rather than cut (a surplus field is only missed when the field at
+    the schema's edge is empty and later ones are not).
     """
     width = initial_columns
     while True:
         raw = _positional_csv(spark, paths, width)
-        filled = F.array_max(F.transform("_values", lambda x, i: F.when(x.isNotNull(), i + 1)))
+        # A record that reaches the last slot may have had fields cut off.
+        full = F.col("_values")[width - 1].isNotNull()
         # One row per file of this batch, combined map-side.
         firsts = raw.groupBy("_path").agg(
             F.min_by("_values", "_pos").alias("_header"),
             F.min("_pos").alias("_start"),
-            F.max(filled).alias("_fields"),
+            F.max(full).alias("_full"),
         ).collect()
-        widest = max((r["_fields"] or 0 for r in firsts), default=0)
-        if widest < width:
+        if not any(r["_full"] for r in firsts):
             break
         if width >= max_columns:
             raise ValueError(f"records have {max_columns} or more fields; raise max_columns")

@@ -26,8 +26,12 @@ from sluice.streaming.upsert import latest_per_key
 
 TRANSACTION_SOURCE_COLUMNS = (
     "service_zone", "amount_billed", "payment_status", "consumption_value", "consumption_unit",
+    "_source_file", "line_no", "_ingest_ts",
 )
 
+# Lineage of the row that currently stands for an (account, period).
+WINNER_LINEAGE = ("_source_file", "line_no", "_ingest_ts")
+
 
 def billing_summary_incremental(
     bronze_stream: DataFrame,
@@ -58,7 +62,9 @@ def billing_summary_incremental(
             "account_id", "billing_period", "service_zone", "amount_billed",
             billing_plan.payment_status_clean().alias("payment_status_clean"),
             billing_plan.consumption_m3().alias("consumption_value_m3"),
-        ).withColumn("is_suspect_reading", F.col("consumption_value_m3") < 0).write.mode(
+            (billing_plan.consumption_m3() < 0).alias("is_suspect_reading"),
+            *WINNER_LINEAGE,
+        ).write.mode(
             "overwrite"
         ).parquet(changed_path)
         changed = spark.read.parquet(changed_path)
@@ -90,6 +96,25 @@ def billing_summary_incremental(
     return query
 
 
+def rejected_from_state(bronze: DataFrame, transactions: PartitionVersionedTable) -> DataFrame:
+    """The transaction quarantine consistent with the streamed state: rows
+    with an account but no period, and rows that are not the current winner
+    of their (account, period)."""
+    rows = bronze.where(F.col("account_id").isNotNull())
+    winners = transactions.read()
+    missing = rows.where(F.col("billing_period").isNull()).withColumn(
+        "_dq_reason", F.lit(billing_plan.MISSING_PERIOD)
+    )
+    with_period = rows.where(F.col("billing_period").isNotNull())
+    if winners is not None:
+        with_period = with_period.join(
+            winners.select("_source_file", "line_no"), ["_source_file", "line_no"], "left_anti"
+        )
+    superseded = with_period.withColumn("_dq_reason", F.lit(billing_plan.DUPLICATE_PERIOD))
+    cols = ["account_id", "billing_period", "service_zone", "amount_billed", "_dq_reason", "_source_file", "_ingest_ts"]
+    return missing.select(*cols).unionByName(superseded.select(*cols))
+
+
 def workorder_stream(
     spark: SparkSession,
     feeds: Sequence[tuple[finance_plan.WorkOrderFeed, FileFeed]],

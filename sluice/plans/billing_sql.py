@@ -232,3 +232,9 @@ per_meter AS (
 SELECT *, CAST(count(*) OVER (PARTITION BY account_id) AS BIGINT) AS meters
 FROM per_meter QUALIFY count(*) OVER (PARTITION BY account_id) >= 2
 """
+
+# The transaction quarantine without its time of rejection.
+REJECTED_TRANSACTION_ROWS_SQL = "WITH " + BRONZE_CTE + """
+SELECT account_id, billing_period, service_zone, amount_billed, _dq_reason, _source_file, _ingest_ts
+FROM billing_validated WHERE _dq_reason IS NOT NULL
+"""

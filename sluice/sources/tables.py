@@ -1,14 +1,16 @@
 """Table storage: snapshots per layer, registered with comments and layer tags.
 
 Tables are Parquet folders under a warehouse root, one folder per layer
-(bronze, silver, gold). Writing a snapshot replaces the folder and registers
-the table in the session catalog with its comment and a ``quality`` property
-naming its layer, so ``DESCRIBE TABLE EXTENDED`` shows both.
+(bronze, silver, gold). Writing a snapshot adds a version of the table and
+registers it in the session catalog with its comment and a ``quality``
+property naming its layer, so ``DESCRIBE TABLE EXTENDED`` shows both.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,14 +48,33 @@ class Warehouse:
         comment: str | None = None,
         partition_by: list[str] | None = None,
     ) -> str:
-        """Replace table ``name`` of ``layer`` with ``df`` and register it."""
-        path = self.path(layer, name)
-        w = df.write.mode("overwrite")
+        """Replace table ``name`` of ``layer`` with ``df`` and register it.
+
+        The rows go to a new version folder, which is recorded in the table's
+        commit log once complete; readers and the catalog entry follow the
+        newest recorded version, so a table stays readable while it is being
+        replaced and nothing earlier is deleted (old versions are left to the
+        owner's retention)."""
+        version = datetime.now(timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+        target = f"{self.path(layer, name)}/version={version}"
+        w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.parquet(path)
-        self.register(layer, name, comment)
-        return path
+        w.parquet(target)
+        record = self.spark.range(1).select(
+            F.lit(version).alias("version"), F.current_timestamp().alias("committed_at")
+        )
+        record.write.mode("append").parquet(f"{self.path(layer, name)}/_commits")
+        self.register_path(layer, name, target, comment)
+        return target
+
+    def current_path(self, layer: str, name: str) -> str:
+        """Folder of the newest recorded version of a snapshot table."""
+        commits = self.spark.read.parquet(f"{self.path(layer, name)}/_commits")
+        version = commits.agg(F.max("version")).collect()[0][0]
+        if version is None:
+            raise FileNotFoundError(f"no committed version of {layer}.{name}")
+        return f"{self.path(layer, name)}/version={version}"
 
     def register(self, layer: str, name: str, comment: str | None = None) -> str:
         """(Re)create the catalog entry of a table stored at its path."""
@@ -77,11 +98,9 @@ class Warehouse:
         self.spark.sql(ddl)
         return full
 
-    def read(self, layer: str, name: str, merge_schema: bool = False) -> DataFrame:
-        reader = self.spark.read
-        if merge_schema:
-            reader = reader.option("mergeSchema", "true")
-        return reader.parquet(self.path(layer, name))
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The newest recorded version of a snapshot table."""
+        return self.spark.read.parquet(self.current_path(layer, name))
 
 
 @dataclass

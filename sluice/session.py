@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(
@@ -16,7 +17,8 @@ def build_session(
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
     """A session with the settings the jobs rely on: UTC timestamps, adaptive
-    execution with skew-join splitting, and no web UI."""
+    execution with skew-join splitting, RocksDB-backed streaming state, and
+    no web UI."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -27,6 +29,9 @@ def build_session(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Keyed streaming state (one row per account, or per account and
+        # period) outgrows executor memory; keep it in RocksDB on local disk.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -140,8 +140,9 @@ def overdue_risk_scores(
     newest = train.withColumn("_rank", F.row_number().over(last)).where(F.col("_rank") == 1).drop("_rank")
     k = F.lit(prior_strength)
     prior = F.coalesce(F.col("zone_rate"), overall)
-    # One row per service zone.
-    scored = newest.join(F.broadcast(zone_rate), "service_zone", "left")
+    # One row per zone text; zone names carry dirt, so the join strategy is
+    # left to the size-checked planner rather than forced.
+    scored = newest.join(zone_rate, "service_zone", "left")
     return scored.select(
         "account_id",
         F.col("billing_period").alias("scored_after_period"),

@@ -21,11 +21,21 @@ from sluice.sources.landed import bronze_from_landed, read_table
 PRIVILEGED_GROUP = "pii_data_reader"
 
 
-def billing_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Extract columns that the transaction rules and their reports read.
+TRANSACTION_INPUT = (
+    "account_id", "billing_period", "service_zone", "amount_billed", "payment_status",
+    "consumption_value", "consumption_unit",
+)
+
+
+def billing_bronze(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Bronze billing rows: both extract tables by column name, each landed
-    (file, line) once, with lineage columns."""
+    (file, line) once, with lineage columns; only ``columns`` of the extract
+    when given."""
     frames = [read_table(spark, tables_dir, t) for t in plan.BILLING_TABLES]
-    return bronze_from_landed(frames).select(*plan.BRONZE_COLUMNS)
+    bronze = bronze_from_landed(frames, columns=columns)
+    keep = [c for c in plan.BRONZE_COLUMNS if columns is None or c in columns or c in plan.LATEST_ORDER]
+    return bronze.select(*keep)
 
 
 def _account_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +43,8 @@ def _account_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _billing_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.billing_validated(_account_validated(spark, tables_dir))
+    bronze = billing_bronze(spark, tables_dir, TRANSACTION_INPUT)
+    return plan.billing_validated(plan.account_validated(bronze))
 
 
 def _transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +64,8 @@ def billing_header_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _account_validated(spark, tables_dir).select(
+    bronze = billing_bronze(spark, tables_dir, ("account_id", "billing_period"))
+    return plan.account_validated(bronze).select(
         "_source_file", "line_no", "account_id", "billing_period", "_ingest_ts", "_dq_reason"
     )
 
@@ -64,7 +76,8 @@ def dim_customer_account(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pii_stream_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch equivalent of the personal-data stream: rows with an account."""
-    return plan.pii_rows(_account_validated(spark, tables_dir))
+    bronze = billing_bronze(spark, tables_dir, ("account_id", *plan.PII_COLUMNS))
+    return plan.pii_rows(plan.account_validated(bronze))
 
 
 def pii_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +86,8 @@ def pii_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_customer_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.reject_customer_raw(_account_validated(spark, tables_dir))
+    bronze = billing_bronze(spark, tables_dir, ("account_id", "meter_id", "service_zone", "billing_period"))
+    return plan.reject_customer_raw(plan.account_validated(bronze))
 
 
 def billing_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +138,8 @@ def masked_pii_read(
 
 
 def billing_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.billing_load_audit(_account_validated(spark, tables_dir))
+    bronze = billing_bronze(spark, tables_dir, ("account_id", "billing_period"))
+    return reports.billing_load_audit(plan.account_validated(bronze))
 
 
 def billing_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

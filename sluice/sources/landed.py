@@ -32,6 +32,7 @@ def bronze_from_landed(
     frames: Sequence[DataFrame],
     tags: Mapping[str, str] | None = None,
     drop_file_copies: bool = True,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Union landed tables by column name and shape them as bronze rows.
 
@@ -39,9 +40,14 @@ def bronze_from_landed(
     Data columns come first in first-seen order, then ``line_no`` if present,
     then the ``tags`` constants (such as the feed id), then ``_source_file``
     and ``_ingest_ts``. With ``drop_file_copies`` the copies that a repeated
-    delivery of a file produced are removed.
+    delivery of a file produced are removed. ``columns`` keeps only those
+    data columns; the copies are then removed with a hash ``distinct`` over
+    just them and the landing columns, which identify a landed row.
     """
     frames = list(frames)
+    if columns is not None:
+        wanted = set(columns) | {FILE_COL, LANDED_COL, LINE_COL}
+        frames = [f.select(*[c for c in f.columns if c in wanted]) for f in frames]
     names: list[str] = []
     for f in frames:
         for c in f.columns:
@@ -49,7 +55,9 @@ def bronze_from_landed(
                 names.append(c)
     data = [c for c in names if c not in (FILE_COL, LANDED_COL, LINE_COL)]
     rows = union_all(frames, allow_missing=True)
-    if drop_file_copies:
+    if drop_file_copies and columns is not None:
+        rows = rows.distinct()
+    elif drop_file_copies:
         key = [FILE_COL, LINE_COL] if LINE_COL in names else [FILE_COL]
         # Rows sharing (file, line) are copies of one landed row; keying the
         # de-duplication on them lets unused columns be pruned from the scan.

@@ -48,6 +48,10 @@ def test_billing_job_on_built_files(spark, tmp_dir):
     assert rejects == [("A1", "duplicate_account_period"), ("A3", "missing_billing_period")]
     assert [r._dq_reason for r in table("silver", "reject_customer_raw").collect()] == ["missing_account_id"]
     assert "tariff" not in table("silver", "billing_transaction").columns
+    for layer, name in (("bronze", "billing_raw"), ("silver", "billing_transaction"), ("gold", "fct_consumption_billing")):
+        props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {layer}.{name}").collect()}
+        assert props.get("quality") == layer
+    assert spark.table("gold.fct_consumption_billing").count() == 1
 
 
 def test_finance_job_takes_a_fourth_feed_from_its_description(spark, tmp_dir):

@@ -96,8 +96,15 @@ class Warehouse:
             ddl += f" COMMENT {_sql_text(comment)}"
         ddl += f" TBLPROPERTIES ('quality' = {_sql_text(layer)})"
         self.spark.sql(ddl)
+        if self.spark.table(full).columns and self._partitioned(full):
+            # Per-batch folders are partitions; register those present now.
+            self.spark.sql(f"MSCK REPAIR TABLE {full}")
         return full
 
+    def _partitioned(self, full: str) -> bool:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
+        return any(r.col_name == "# Partition Information" for r in rows)
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The newest recorded version of a snapshot table."""
         return self.spark.read.parquet(self.current_path(layer, name))

@@ -52,6 +52,8 @@ def test_billing_job_on_built_files(spark, tmp_dir):
         props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {layer}.{name}").collect()}
         assert props.get("quality") == layer
     assert spark.table("gold.fct_consumption_billing").count() == 1
+    assert spark.table("bronze.billing_raw").count() == 5
+    assert "tariff" in spark.table("bronze.billing_raw").columns
 
 
 def test_finance_job_takes_a_fourth_feed_from_its_description(spark, tmp_dir):

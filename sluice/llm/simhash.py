@@ -107,7 +107,7 @@ def _shard_links(radius: int):
     return links
 
 
-def close_fingerprints(bits: DataFrame, distance: int, shard_size: int = 8192) -> DataFrame:
+def close_fingerprints(bits: DataFrame, distance: int, shard_size: int = 16384) -> DataFrame:
     """Links (a, b) that connect distinct fingerprints of column ``bits`` within ``distance`` bits.
 
     A shard returns a link from each linked fingerprint to its group's root, not
@@ -116,14 +116,15 @@ def close_fingerprints(bits: DataFrame, distance: int, shard_size: int = 8192) -
     """
     levels = max(0, math.ceil(math.log2(max(1, bits.count()) / shard_size)))
     sample = bits.orderBy(F.xxhash64("bits")).limit(4096).toPandas()["bits"].to_numpy().view(np.uint64)
-    routed = bits.select("bits", F.lit(0).cast("long").alias("shard"), F.lit(True).alias("home"))
+    own, reached = F.lit(0).cast("long"), F.array(F.lit(0).cast("long"))
     for vantage in sample[:levels]:
         middle = int(np.median(_distance(sample, vantage)))
         away = F.bit_count(F.col("bits").bitwiseXOR(F.lit(int(vantage.view(np.int64)))))
-        sides = F.array_distinct(F.array(away - distance > middle, away + distance > middle))
-        routed = routed.select("bits", "shard", "home", (away > middle).alias("own"), F.explode(sides).alias("far")).select(
-            "bits", (F.col("shard") * 2 + F.col("far").cast("int")).alias("shard"), (F.col("home") & (F.col("own") == F.col("far"))).alias("home")
-        )
+        own = own * 2 + (away > middle).cast("long")
+        near = F.when(away - distance <= middle, F.transform(reached, lambda x: x * 2)).otherwise(F.array())
+        far = F.when(away + distance > middle, F.transform(reached, lambda x: x * 2 + 1)).otherwise(F.array())
+        reached = F.concat(near, far)
+    routed = bits.select("bits", own.alias("own"), F.explode(reached).alias("shard")).select("bits", "shard", (F.col("own") == F.col("shard")).alias("home"))
     return routed.groupBy("shard").applyInPandas(_shard_links(distance), "a long, b long")
 
 

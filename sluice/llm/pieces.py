@@ -4,6 +4,8 @@ A chunk (a word with the spaces before it) starts as single characters, and an
 agenda merges the adjacent pair with the best-scored piece first. With dropout,
 a keyed hash decides for every candidate merge whether it is skipped, so the
 same text splits differently under another seed, and the same way in a rerun.
+Texts also fall into a few variants under one seed, so that a word recurs in
+different splits; workers remember the splits of a word in each variant.
 """
 
 from __future__ import annotations
@@ -18,68 +20,83 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_CHUNK = re.compile(r" *[^ ]+| +")
-_REMEMBERED = 300_000
+_SIGNS = r"\n!-/:-@\[-`{-~"  # line breaks and ASCII punctuation
+_COARSE = re.compile(r" *[^ ]+| +")
+_FINE = re.compile(f" *[^ {_SIGNS}]+| *[{_SIGNS}]+| +")
+_REMEMBERED = 500_000
 _LONG = 64  # characters; longer chunks seldom recur
-_MASK = (1 << 64) - 1
+_NONE = 1 << 31  # the rank of a pair that makes no piece
 
 
 class PieceCodec:
     """Encoder and decoder for a BPE ``.model`` file with byte fallback and no text normalisation."""
 
-    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 4):
+    def __init__(self, model: bytes, dropout: float = 0.0, seed: int = 0, variants: int = 2):
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
-        self.skip = int(dropout * (1 << 32))
-        self.seed, self.variants = seed, variants if self.skip else 1
+        # The keyed hash of a candidate merge picks one of these coins, a ``dropout`` share of which say skip.
+        self.skip = (np.random.RandomState(seed).random_sample(1 << 16) < dropout).tobytes()
+        self.variants = variants if dropout else 1
         self.bytes, self.rank, self.ids, self.surface = {}, {}, {}, []
         for i in range(sp.get_piece_size()):
             piece = sp.id_to_piece(i)
             if sp.is_byte(i):
-                self.bytes[int(piece[3:5], 16)] = i
+                self.bytes[int(piece[3:5], 16)] = i.to_bytes(4, "little")
                 self.surface.append(bytes([int(piece[3:5], 16)]))
             elif sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i):
                 self.surface.append(b"")
             else:
                 piece = piece.replace("▁", " ")
-                self.rank[piece], self.ids[piece] = -sp.get_score(i), i
+                self.rank[piece], self.ids[piece] = int(-sp.get_score(i)), i.to_bytes(4, "little")
                 self.surface.append(piece.encode())
+        # Signs that no piece joins to a letter end a chunk; texts with the few exceptions keep coarse chunks.
+        across = re.compile(f"(?=([^ {_SIGNS}][{_SIGNS}]|[{_SIGNS}][^ {_SIGNS}]))")
+        self.joined = {c for piece in self.rank for pair in across.findall(piece) for c in pair if not re.match(f"[{_SIGNS}]", c)}
         self.seen: dict[tuple[str, int], bytes] = {}
 
-    def _skipped(self, key: int, at: int, piece: str) -> bool:
-        x = (key + at * 0x9E3779B97F4A7C15 + self.ids[piece] * 0xC2B2AE3D27D4EB4F) & _MASK
-        x = ((x ^ (x >> 29)) * 0xBF58476D1CE4E5B9) & _MASK
-        return (x >> 32) < self.skip
-
-    def _split(self, chunk: str, variant: int) -> list[str]:
-        parts, rank = list(chunk), self.rank
-        n = len(parts)
+    def _split(self, chunk: str, key: int) -> list[str]:
+        """Pieces of a short chunk: the agenda is a list with the rank of each adjacent pair."""
+        parts, places, rank = list(chunk), list(range(len(chunk))), self.rank.get
+        skip = self.skip
+        agenda = [rank(a + b, _NONE) for a, b in zip(parts, parts[1:])]
+        while agenda and (best := min(agenda)) < _NONE:
+            i = agenda.index(best)
+            if skip[(key + places[i] * 40503 + best * 9973) & 0xFFFF]:
+                agenda[i] = _NONE
+                continue
+            parts[i] += parts.pop(i + 1)
+            del agenda[i], places[i + 1]
+            if i:
+                agenda[i - 1] = rank(parts[i - 1] + parts[i], _NONE)
+            if i < len(agenda):
+                agenda[i] = rank(parts[i] + parts[i + 1], _NONE)
+        return parts
+
+    def _split_long(self, chunk: str, key: int) -> list[str]:
+        """The same pieces by an agenda kept as a heap, for chunks of any length."""
+        parts, rank, n = list(chunk), self.rank, len(chunk)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        key = zlib.crc32(chunk.encode()) * (2 * (self.seed * self.variants + variant) + 1) if self.skip else 0
         agenda = [(rank[p], i, p) for i in range(n - 1) if (p := parts[i] + parts[i + 1]) in rank]
         heapq.heapify(agenda)
         while agenda:
-            _, i, piece = heapq.heappop(agenda)
+            best, i, piece = heapq.heappop(agenda)
             j = after[i]
-            if not parts[i] or j >= n or parts[i] + parts[j] != piece or (self.skip and self._skipped(key, i, piece)):
+            if not parts[i] or j >= n or parts[i] + parts[j] != piece or self.skip[(key + i * 40503 + best * 9973) & 0xFFFF]:
                 continue
             parts[i], parts[j] = piece, ""
             after[i] = k = after[j]
             if k < n:
                 before[k] = i
-                if (p := piece + parts[k]) in rank:
-                    heapq.heappush(agenda, (rank[p], i, p))
-            if (h := before[i]) >= 0 and (p := parts[h] + piece) in rank:
-                heapq.heappush(agenda, (rank[p], h, p))
+            for left, right in ((before[i], i), (i, k)):
+                if left >= 0 and right < n and (p := parts[left] + parts[right]) in rank:
+                    heapq.heappush(agenda, (rank[p], left, p))
         return [p for p in parts if p]
 
     def _encode(self, chunk: str, variant: int) -> bytes:
-        ids: list[int] = []
-        for p in self._split(chunk, variant):
-            i = self.ids.get(p)
-            ids += [i] if i is not None else [self.bytes[b] for b in p.encode()]
-        out = np.array(ids, np.int32).tobytes()
+        key = zlib.crc32(chunk.encode(), variant)
+        parts = self._split(chunk, key) if len(chunk) <= _LONG else self._split_long(chunk, key)
+        out = b"".join([self.ids.get(p) or b"".join([self.bytes[b] for b in p.encode()]) for p in parts])
         if len(chunk) <= _LONG:
             self.seen[chunk, variant] = out
         return out
@@ -92,7 +109,8 @@ class PieceCodec:
             self.seen.clear()
         variant = zlib.crc32(text.encode()) % self.variants
         seen, encode = self.seen, self._encode
-        return b"".join([seen.get((c, variant)) or encode(c, variant) for c in _CHUNK.findall(" " + text)])
+        chunks = _COARSE if len(self.joined) > 8 or any(c in text for c in self.joined) else _FINE
+        return b"".join([seen.get((c, variant)) or encode(c, variant) for c in chunks.findall(" " + text)])
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded."""
@@ -133,6 +151,7 @@ def decoded(spark: SparkSession, ids: Column | str, model_file: str) -> Column:
 
     def decode(lists: pa.Array) -> pa.Array:
         codec = _codec(shared.value, 0.0, 0)
-        return pa.array([None if x.as_py() is None else codec.decode(x.as_py()) for x in lists], pa.string())
+        ids, at, null = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy(), lists.is_null().to_pylist()
+        return pa.array([None if null[i] else codec.decode(ids[at[i] : at[i + 1]].tolist()) for i in range(len(lists))], pa.string())
 
     return F.arrow_udf(decode, "string")(ids)

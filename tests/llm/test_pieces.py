@@ -3,7 +3,7 @@ import os
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from sluice.llm.pieces import decoded, encoded
+from sluice.llm.pieces import PieceCodec, decoded, encoded
 
 ODD = [None, "", " ", "  two  spaces ", "\n\ttabs\r\n", "a▁b ▁", "<s> </s> <unk>", "é\x00漢字𞤀", "x" * 20_000, "▁"]
 
@@ -36,3 +36,13 @@ def test_dropout_varies_with_the_seed_and_decodes_to_the_text(spark, docs, model
     again = docs.repartition(5).select("text", encoded(spark, "text", model, dropout=0.2, seed=0).alias("s0"))
     assert again.exceptAll(split.select("text", "s0")).count() == 0
     assert docs.where("false").select(encoded(spark, "text", model)).count() == 0
+
+
+def test_both_agendas_give_the_same_pieces(model, sf001):
+    import pyarrow.parquet as pq
+
+    with open(model, "rb") as f:
+        codec = PieceCodec(f.read(), dropout=0.2, seed=3)
+    texts = pq.read_table(f"{sf001}/documents.parquet")["text"].to_pylist()[:50]
+    for key, text in enumerate(ODD[1:-3] + texts):
+        assert codec._split(text[:300], key) == codec._split_long(text[:300], key)

@@ -141,7 +141,8 @@ def encoded(spark: SparkSession, text: Column | str, model_file: str, dropout: f
         values = pa.array(np.frombuffer(b"".join(ids), np.int32))
         return pa.ListArray.from_arrays(offsets, values, mask=pa.array(texts.is_null()))
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Else Spark encodes again for every use of the result, such as decoding it.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decoded(spark: SparkSession, ids: Column | str, model_file: str) -> Column:

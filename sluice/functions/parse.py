@@ -8,15 +8,13 @@ explicit pattern of what counts as a number.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What counts as a number: optionally space-padded, optionally signed decimal
 # or scientific notation. Thousands separators, words, `NaN`, `Infinity` and
 # Java-style suffixes such as `1d` are not numbers.
-NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *(?![\s\S])"
 
 # Default pattern for pulling an amount out of free text: the first maximal
 # run of digits and dots ("SGD 1,250.00" gives "1").
@@ -38,7 +36,7 @@ def parse_number(text: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def parse_decimal(text: Column | str, precision: int = 28, scale: int = 6) -> Column:
+def parse_decimal(text: Column | str, precision: int = 28, scale: int = 12) -> Column:
     """Text to an exact decimal, for money that must add up independently of
     how rows are partitioned; null when not a number (or out of range)."""
     t = _col(text)
@@ -58,29 +56,8 @@ def extract_number(text: Column | str, pattern: str = FIRST_RUN_PATTERN) -> Colu
 def parse_date(text: Column | str, fmt: str) -> Column:
     """Strictly parse a date by a ``java.time`` pattern such as ``dd/MM/yyyy``.
 
-    Day and month must have the pattern's width and the date must exist;
-    otherwise null. ``try_to_date`` enforces both in Spark 4.
-    """
-    return F.try_to_date(_col(text), fmt)
-
-
-def date_shape_regex(fmt: str) -> str:
-    """Regular expression for the fixed-width shape of a date pattern.
-
-    Used where another engine needs the strictness that Spark's parser has
-    built in, e.g. ``yyyy/MM/dd`` gives ``^[0-9]{4}/[0-9]{2}/[0-9]{2}$``.
+    Every part must have the pattern's width and the date must exist; otherwise
+    null. The parser alone would take a sign and a longer year.
     """
-    out = []
-    i = 0
-    while i < len(fmt):
-        ch = fmt[i]
-        j = i
-        while j < len(fmt) and fmt[j] == ch:
-            j += 1
-        run = j - i
-        if ch.isalpha():
-            out.append("[0-9]{%d}" % run)
-        else:
-            out.append(re.escape(fmt[i:j]))
-        i = j
-    return "^" + "".join(out) + "$"
+    t = _col(text)
+    return F.when(F.char_length(t) == len(fmt), F.try_to_date(t, fmt))

@@ -5,8 +5,9 @@ A refresh (1) appends newly landed extract files to the bronze table,
 (3) recomputes the account dimension, the transactions, the two quarantines
 and the zone summary from all of bronze, because a later file can
 supersede a row that an earlier run accepted. Progress of both streams is
-checkpointed, so a refresh after a stop reads only new files and a refresh
-with nothing new leaves every table as it was.
+checkpointed, so a refresh after a stop reads only new files. Step 3 is left out
+when its last run finished and nothing has landed since, so a refresh with
+nothing new leaves every table as it was.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 from sluice.operators import observe_expectations
 from sluice.operators.quality import observation_rows
 from sluice.plans import billing as plan
-from sluice.sources.files import FileFeed, ingest_files, read_bronze
+from sluice.sources.files import FileFeed, ingest_files, latest_batches, read_bronze
 from sluice.sources.tables import VersionedTable, Warehouse
 from sluice.streaming.upsert import read_stream, upsert_latest
 
@@ -61,6 +62,7 @@ class BillingLayout:
             fmt="csv",
             glob="*.csv",
             relative_to=self.landing_root,
+            columns=tuple(plan.BRONZE_COLUMNS),
         )
 
 
@@ -121,7 +123,8 @@ def rebuild_billing_tables(wh: Warehouse, bronze: DataFrame, run_ts: datetime) -
                       plan.COMMENTS["dim_customer_account"])
     wh.write_snapshot(plan.reject_customer_raw(validated, rejected_at), "silver", "reject_customer_raw",
                       plan.COMMENTS["reject_customer_raw"])
-    wh.write_snapshot(plan.billing_validated(validated), "silver", "_billing_validated")
+    # Personal columns stay in bronze and in the personal-data table.
+    wh.write_snapshot(plan.billing_validated(validated.drop(*plan.PII_COLUMNS)), "silver", "_billing_validated")
     validated_tx = wh.read("silver", "_billing_validated")
     expectations = plan.expectations()
     tx, observation = observe_expectations(plan.billing_transaction(validated_tx), expectations)
@@ -155,8 +158,10 @@ def refresh_billing(
     latest = pii.latest_version()
     if latest is not None:
         wh.register_path("silver", "pii_customer", pii.version_path(latest), plan.COMMENTS["pii_customer"])
-    bronze = bronze_frame(read_bronze(spark, wh.path("bronze", "billing_raw")))
-    rebuild_billing_tables(wh, bronze, run_ts)
+    state = latest_batches(spark, [wh.path("bronze", "billing_raw")])
+    if wh.rebuilt_from("billing") != state:
+        rebuild_billing_tables(wh, bronze_frame(read_bronze(spark, wh.path("bronze", "billing_raw"))), run_ts)
+        wh.record_rebuild("billing", state)
     return wh.read("gold", "fct_consumption_billing")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.plans import finance as plan
-from sluice.sources.files import FileFeed, ingest_files, read_bronze
+from sluice.sources.files import FileFeed, ingest_files, latest_batches, read_bronze
 from sluice.sources.tables import Warehouse
 
 
@@ -51,6 +51,7 @@ class FinanceLayout:
             glob="*.csv",
             relative_to=self.landing_root,
             tags={"contractor_id": feed.contractor_id},
+            columns=tuple(feed.native_columns()),
         )
 
 
@@ -120,5 +121,9 @@ def refresh_finance(
     wh.register("bronze", "erp_invoice_raw", plan.COMMENTS["erp_invoice_raw"])
     for feed in layout.feeds:
         wh.register("bronze", feed.raw_table, f"Work-order files of contractor {feed.contractor_id} as landed.")
-    rebuild_finance_tables(spark, wh, layout, run_ts)
+    tables = [layout.page_feed().name, *(feed.raw_table for feed in layout.feeds)]
+    state = latest_batches(spark, [wh.path("bronze", name) for name in tables])
+    if wh.rebuilt_from("finance") != state:  # else nothing has landed since the last finished rebuild
+        rebuild_finance_tables(spark, wh, layout, run_ts)
+        wh.record_rebuild("finance", state)
     return wh.read("gold", "fct_spend")

@@ -11,13 +11,15 @@ from sluice.plans.governance import PRIVILEGED_GROUP, apply_governance
 
 def governance_job(
     spark: SparkSession,
-    groups: DataFrame,
+    groups_table: str,
+    grants: DataFrame,
     group: str = PRIVILEGED_GROUP,
     include_finance: bool = True,
 ) -> DataFrame:
     """Mask contact numbers of ``silver.pii_customer`` per reader (view
-    ``silver_pii_customer_masked``), comment the silver and gold tables, and
-    return the effective privileges of every user in ``groups``."""
+    ``silver.pii_customer_masked``), comment the silver and gold tables, and
+    return who may read what under the policy ``grants`` (group_name, table_name).
+    ``groups_table`` is the catalog table of memberships (user, group_name)."""
     comments = {
         f"silver.{name}": text
         for name, text in billing_plan.COMMENTS.items()
@@ -30,6 +32,6 @@ def governance_job(
             comments[f"silver.{name}"] = finance_plan.COMMENTS[name]
         comments["gold.fct_spend"] = finance_plan.COMMENTS["fct_spend"]
     return apply_governance(
-        spark, groups, pii_table="silver.pii_customer", masked_view="silver_pii_customer_masked",
+        spark, groups_table, grants, pii_table="silver.pii_customer", masked_view="silver.pii_customer_masked",
         comments=comments, group=group,
     )

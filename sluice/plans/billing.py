@@ -149,8 +149,20 @@ def consumption_m3(
 
 def billing_transaction(validated_tx: DataFrame) -> DataFrame:
     """Accepted transactions: one per account and period."""
+    return _as_transactions(valid_rows(validated_tx))
+
+
+def latest_transactions(bronze: DataFrame) -> DataFrame:
+    """The accepted transactions straight from bronze rows: the latest of each
+    account and period, in one aggregation. Repeated rows change nothing."""
+    keys = ["account_id", "billing_period"]
+    values = ["service_zone", "amount_billed", "payment_status", "consumption_value", "consumption_unit"]
+    return _as_transactions(keep_latest(bronze.dropna(subset=keys), keys, LATEST_ORDER, values))
+
+
+def _as_transactions(accepted: DataFrame) -> DataFrame:
     m3 = consumption_m3()
-    return valid_rows(validated_tx).select(
+    return accepted.select(
         "account_id",
         "billing_period",
         "service_zone",
@@ -173,9 +185,12 @@ def reject_billing_transaction(
 
 
 def money_sum(text: Column | str) -> Column:
-    """Sum of amounts given as text, added exactly as decimals and returned as
-    a double; text that is not a number is skipped, null if none is."""
-    return F.sum(parse_decimal(text)).cast("double")
+    """Sum of amounts given as text, as a double: exact for amounts that fit a
+    decimal, so that their order does not matter; the others are added as
+    doubles. Text that is not a number is skipped, null if none is."""
+    exact = parse_decimal(text)
+    sums = F.sum(exact).cast("double"), F.sum(F.when(exact.isNull(), parse_number(text)))
+    return F.coalesce(sums[0] + sums[1], *sums)
 
 
 def fct_consumption_billing(transactions: DataFrame) -> DataFrame:

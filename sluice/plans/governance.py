@@ -1,112 +1,74 @@
-"""Governance of the billing tables: a contact-number mask applied at read
-time, access grants per group, and table comments.
+"""Governance of the tables: a contact-number mask applied at read time, read
+access by group, and table comments.
 
 Open-source Spark has no column masks, grants or group directory, so:
 
-* the mask is a SQL function plus a view that applies it unless the reading
-  user belongs to the privileged group in a membership table (user,
-  group_name); the view decides what a reader sees, but anyone who can read
-  the stored files sees clear values;
-* grants are kept as a policy table and resolved against the membership
-  table into each user's effective privileges, for an access layer (or an
-  audit) to enforce.
+* the mask is a catalog view that hides contact numbers unless the reading user
+  belongs to the privileged group of a membership table (user, group_name). It
+  uses catalog objects and built-in functions only, so it holds in every later
+  session; whoever can read the stored files still sees clear values;
+* grants are a policy table (group_name, table_name) that the caller supplies,
+  resolved against the membership table for an access layer or an audit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.mask import MASK_PREFIX
 
 PRIVILEGED_GROUP = "pii_data_reader"
-
-# Access policy: (group, securable, privilege). Engineers own every layer
-# and alone read the quarantines; analysts read gold and the personal-data
-# table (masked); the privileged group reads it with contact numbers clear.
-GRANTS = (
-    ("data_engineers", "schema bronze", "ALL PRIVILEGES"),
-    ("data_engineers", "schema silver", "ALL PRIVILEGES"),
-    ("data_engineers", "schema gold", "ALL PRIVILEGES"),
-    ("data_engineers", "table silver.reject_customer_raw", "SELECT"),
-    ("data_engineers", "table silver.reject_billing_transaction", "SELECT"),
-    ("data_engineers", "table silver.reject_invoice", "SELECT"),
-    ("data_engineers", "table silver.reject_contractor_workorder", "SELECT"),
-    ("data_analysts", "catalog", "USE CATALOG"),
-    ("data_analysts", "schema gold", "USE SCHEMA"),
-    ("data_analysts", "schema gold", "SELECT"),
-    ("data_analysts", "table silver.pii_customer", "SELECT"),
-    ("pii_data_reader", "table silver.pii_customer", "SELECT"),
-    ("pii_data_reader", "column silver.pii_customer.contact_number", "UNMASKED"),
-)
-
-GRANT_SCHEMA = "group_name string, securable string, privilege string"
-
-
-def grants_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(GRANTS), GRANT_SCHEMA)
-
-
-def effective_access(groups: DataFrame, grants: DataFrame) -> DataFrame:
-    """Each user's privileges through the groups they belong to (group names
-    compare as exact text; repeated memberships count once)."""
-    members = groups.select("user", "group_name").distinct()
-    # The policy has one row per grant statement: a small, fixed table.
-    return members.join(F.broadcast(grants), "group_name").select(
-        "user", "securable", "privilege", "group_name"
+PII_TABLE = "pii_customer"
+
+
+def effective_access(groups: DataFrame, grants: DataFrame, group: str = PRIVILEGED_GROUP) -> DataFrame:
+    """One row per user and table that a group of theirs may read.
+
+    ``via_groups`` lists those groups. ``contact_clear`` tells, for the
+    personal-data table, whether the user is in the privileged ``group`` and so
+    sees contact numbers unmasked. Names compare as exact text.
+    """
+    clear = F.max(F.col("group_name") == group).over(Window.partitionBy("user"))
+    members = groups.select("user", "group_name").distinct().withColumn("_clear", clear)
+    return (
+        members.join(grants.select("group_name", "table_name").distinct(), "group_name")
+        .groupBy("user", "table_name")
+        .agg(F.sort_array(F.collect_set("group_name")).alias("via_groups"), F.first("_clear").alias("_clear"))
+        .select("user", "table_name", "via_groups", F.when(F.col("table_name") == PII_TABLE, F.col("_clear")).alias("contact_clear"))
     )
 
 
-def register_mask_function(spark: SparkSession, name: str = "mask_contact", keep: int = 4) -> str:
-    """A SQL function hiding all but the last ``keep`` characters; null stays null."""
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(contact STRING) RETURNS STRING "
-        f"RETURN CASE WHEN contact IS NULL THEN NULL "
-        f"ELSE concat('{MASK_PREFIX}', right(contact, {keep})) END"
-    )
-    return name
-
-
 def create_masked_view(
     spark: SparkSession,
     table: str,
     view: str,
     groups_table: str,
     group: str = PRIVILEGED_GROUP,
-    mask_function: str = "mask_contact",
     column: str = "contact_number",
-) -> str:
-    """A view of ``table`` whose ``column`` is clear only for a reading user
-    (``current_user()``) who is a member of ``group``."""
-    cols = [c for c in spark.table(table).columns]
-    exprs = []
-    for c in cols:
-        if c == column:
-            exprs.append(
-                f"CASE WHEN EXISTS (SELECT 1 FROM {groups_table} g WHERE g.`user` = current_user() "
-                f"AND g.group_name = '{group}') THEN `{c}` ELSE {mask_function}(`{c}`) END AS `{c}`"
-            )
-        else:
-            exprs.append(f"`{c}`")
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT {', '.join(exprs)} FROM {table}")
-    return view
+    keep: int = 4,
+) -> None:
+    """A catalog view of ``table`` whose ``column`` shows only its last ``keep``
+    characters unless the reading user (``current_user()``) is in ``group``."""
+    member = f"EXISTS (SELECT 1 FROM {groups_table} g WHERE g.`user` = current_user() AND g.group_name = '{group}')"
+    masked = f"CASE WHEN {member} THEN `{column}` ELSE concat('{MASK_PREFIX}', right(`{column}`, {keep})) END AS `{column}`"
+    columns = [masked if c == column else f"`{c}`" for c in spark.table(table).columns]
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(columns)} FROM {table}")
 
 
 def apply_governance(
     spark: SparkSession,
-    groups: DataFrame,
-    pii_table: str = "silver.pii_customer",
-    masked_view: str = "pii_customer_masked",
+    groups_table: str,
+    grants: DataFrame,
+    pii_table: str = f"silver.{PII_TABLE}",
+    masked_view: str = f"silver.{PII_TABLE}_masked",
     comments: dict[str, str] | None = None,
     group: str = PRIVILEGED_GROUP,
 ) -> DataFrame:
-    """Apply governance once the silver tables exist: install the mask
-    function, expose the personal-data table through a view that masks
-    contact numbers per reader, set table comments, and return every user's
-    effective privileges under the access policy."""
-    groups.createOrReplaceTempView("_reader_groups")
-    mask = register_mask_function(spark)
-    create_masked_view(spark, pii_table, masked_view, "_reader_groups", group, mask)
+    """Apply governance once the silver tables exist: mask contact numbers in a
+    view of the personal-data table, set table comments, and return who may
+    read what under the ``grants`` policy. All names are catalog names."""
+    create_masked_view(spark, pii_table, masked_view, groups_table, group)
     for table, text in (comments or {}).items():
         spark.sql(f"COMMENT ON TABLE {table} IS '" + text.replace("'", "\\'") + "'")
-    return effective_access(groups, grants_table(spark))
+    return effective_access(spark.table(groups_table), grants, group)

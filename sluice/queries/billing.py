@@ -48,7 +48,9 @@ def _billing_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return plan.billing_transaction(_billing_validated(spark, tables_dir))
+    # A landed file's copies cannot change which row is the latest, so they stay.
+    frames = [read_table(spark, tables_dir, t) for t in plan.BILLING_TABLES]
+    return plan.latest_transactions(bronze_from_landed(frames, drop_file_copies=False, columns=TRANSACTION_INPUT))
 
 
 def billing_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

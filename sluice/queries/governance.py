@@ -1,15 +1,48 @@
-"""Governance query over the membership table."""
+"""Governance queries over the membership table."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sluice.plans import billing as billing_plan
 from sluice.plans import governance as plan
+from sluice.queries import billing
+from sluice.session import scratch_dir
 from sluice.sources.landed import read_table
 
+SUMMARIES = ("fct_consumption_billing", "fct_spend")
+# Who may read what unless the caller says otherwise: engineers every table,
+# analysts the summaries and the masked personal data.
+READERS = {
+    "data_engineers": (
+        "billing_raw", "erp_invoice_raw", "contractor_a_raw", "contractor_b_raw", "contractor_c_raw",
+        "dim_customer_account", "pii_customer", "billing_transaction", "reject_customer_raw",
+        "reject_billing_transaction", "invoice_header", "invoice_line_item", "dim_vendor",
+        "contractor_workorder", "reject_invoice", "reject_contractor_workorder", *SUMMARIES,
+    ),
+    "data_analysts": (*SUMMARIES, "pii_customer"),
+    "pii_data_reader": ("pii_customer",),
+}
+
+
+def _grants(spark: SparkSession, policy: Mapping[str, Sequence[str]]) -> DataFrame:
+    return spark.createDataFrame([(g, t) for g, tables in policy.items() for t in tables], "group_name string, table_name string")
+
+
+def access_review(spark: SparkSession, tables_dir: str, policy: Mapping[str, Sequence[str]] = READERS) -> DataFrame:
+    """Who can read which table through which groups, and who sees contact
+    numbers unmasked, under a policy of tables by group."""
+    return plan.effective_access(read_table(spark, tables_dir, "reader_groups"), _grants(spark, policy))
+
 
-def governance_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Effective privileges of every user in ``reader_groups`` under the
-    access policy, including who reads contact numbers unmasked."""
-    groups = read_table(spark, tables_dir, "reader_groups")
-    return plan.effective_access(groups, plan.grants_table(spark))
+def governance_apply(spark: SparkSession, tables_dir: str, policy: Mapping[str, Sequence[str]] = READERS) -> DataFrame:
+    """Store the personal-data table and the memberships, mask contact numbers
+    in the catalog view ``pii_customer_masked``, comment the table, and return
+    who may read what."""
+    folder = scratch_dir(spark, "governance")
+    for name, rows in (("pii_customer", billing.pii_customer(spark, tables_dir)), ("reader_groups", read_table(spark, tables_dir, "reader_groups"))):
+        rows.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(name)
+    comments = {"pii_customer": billing_plan.COMMENTS["pii_customer"]}
+    return plan.apply_governance(spark, "reader_groups", _grants(spark, policy), "pii_customer", "pii_customer_masked", comments)

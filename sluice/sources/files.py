@@ -5,12 +5,10 @@ already taken (``binaryFile`` source, paths only, so file contents are not
 read by the tracker), and its checkpoint makes every file land once across
 runs. Each micro-batch of new paths is read as a batch in ``foreachBatch``:
 
-* CSV files are read positionally with one wide string schema. Each file's
-  first record is its header, and values are bound to names per file, so a
-  later header that reorders or adds columns keeps its meaning, and columns a
-  file lacks read null. Surplus fields are kept in ``_rescued_data`` rather
-  than dropped. Multi-line reading keeps a file unsplit, which preserves
-  record order and yields each row's ``line_no``.
+* CSV files are parsed once, each as a whole, and values are bound to names by
+  the file's own header, so a later header that reorders or adds columns keeps
+  its meaning, and columns a file lacks read null. Values without a name of
+  their own are kept in ``_rescued_data`` rather than dropped.
 * JSON files are read whole (one document per file); types of known fields
   are pinned by schema hints and new top-level fields are adopted.
 
@@ -21,15 +19,22 @@ it, and the table's schema widens without rewriting earlier batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import csv
+import io
+import itertools
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from sluice.session import stored
+
 SOURCE_FILE = "_source_file"
 INGEST_TS = "_ingest_ts"
 RESCUED = "_rescued_data"
@@ -59,7 +64,9 @@ class FileFeed:
     ``relative_to`` is the landing root that ``_source_file`` is made relative
     to (the full path is kept when unset). ``tags`` are constant columns added
     to every row, such as the id of the contractor that sends the files.
-    ``schema_hints`` pins the types of known JSON fields.
+    ``schema_hints`` pins the types of known JSON fields. ``columns`` spells the
+    names of known CSV columns. The other fields say how the CSV is written;
+    without an ``escape`` character, a quote inside a quoted field is doubled.
     """
 
     name: str
@@ -69,7 +76,11 @@ class FileFeed:
     relative_to: str | None = None
     tags: Mapping[str, str] = field(default_factory=dict)
     schema_hints: T.StructType | None = None
-    max_columns: int = 4096
+    columns: tuple[str, ...] = ()
+    delimiter: str = ","
+    quote: str = '"'
+    escape: str | None = None
+    encoding: str = "utf-8"
 
 
 def _path_part(uri: str) -> str:
@@ -96,90 +107,65 @@ def relative_name(path: str, root: str | None) -> str:
     return path[pos + len(marker):] if pos >= 0 else path
 
 
-def _positional_csv(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    wide = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
-    return (
-        spark.read.schema(wide)
-        .option("header", "false")
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
-        .select(
-            F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_values"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_modification_time").alias("_mtime"),
-            F.monotonically_increasing_id().alias("_pos"),
-        )
-    )
+_CSV_ROWS = "_path string, _mtime timestamp, line_no long, _names array<string>, _fields map<string,string>, _rescued_data string"
 
 
-def read_csv_by_header(
-    spark: SparkSession, paths: list[str], initial_columns: int = 32, max_columns: int = 4096
-) -> DataFrame:
+def _csv_records(feed: FileFeed) -> Callable:
+    """Parser of whole CSV files: the header as record 0 with its names, then
+    the data records with values by lower-case name."""
+    names = [f.split()[0] for f in _CSV_ROWS.split(", ")]
+    types = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.list_(pa.string()), pa.map_(pa.string(), pa.string()), pa.string()]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2**31 - 1)
+        for path, mtime, content in (row for batch in batches for row in zip(*batch.columns)):
+            text = io.StringIO(content.as_py().decode(feed.encoding, "replace").removeprefix("\ufeff"), newline="")
+            records = csv.reader(text, delimiter=feed.delimiter, quotechar=feed.quote, escapechar=feed.escape, quoting=csv.QUOTE_NOTNULL)
+            records = (r for r in records if r)
+            header = [name or "" for name in next(records, [])]
+            keys = [name.lower() for name in header]
+            # A value without a name of its own is kept aside: unnamed, repeated and surplus fields.
+            own = [bool(k) and k not in keys[:i] for i, k in enumerate(keys)]
+            rows = itertools.chain([(0, [n for n, o in zip(header, own) if o], {}, None)], (
+                (line, None, dict(itertools.compress(zip(keys, r), own)), _json_list(v for v, o in itertools.zip_longest(r, own[: len(r)]) if not o))
+                for line, r in enumerate(records, 1)
+            ))
+            while part := list(itertools.islice(rows, 10_000)):
+                columns = [[path.as_py()] * len(part), [mtime.as_py()] * len(part), *map(list, zip(*part))]
+                columns[4] = [list(fields.items()) for fields in columns[4]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    return parse
+
+
+def _json_list(values: Iterable[str | None]) -> str | None:
+    kept = [v for v in values if v is not None]
+    return json.dumps(kept, ensure_ascii=False, separators=(",", ":")) if kept else None
+
+
+def read_csv_by_header(spark: SparkSession, paths: list[str], feed: FileFeed) -> DataFrame:
     """Rows of headered CSV files with values bound by each file's header.
 
-    Returns the union of header names (in first-seen order) as string
-    columns, plus ``line_no`` (data record within its file, from 1),
-    ``_rescued_data`` (fields beyond the file's header as a JSON array, else
-    null) and the file's ``_path`` and ``_mtime``.
-
-    Multi-line CSV files are never split, so a file's records occupy
-    consecutive positions of one input partition, and the record at its
-    smallest position is its header. Positions come from
-    ``monotonically_increasing_id``, which is reproducible for the same file
-    listing, so the header pass and the data pass agree. The header pass
-    also checks whether any record fills the last slot of the positional
-    schema, and widens the schema until none does, so surplus fields are
-    kept rather than cut (a surplus field is only missed when the field at
-    the schema's edge is empty and later ones are not).
+    Returns the union of header names as string columns, plus ``line_no`` (data
+    record within its file, from 1), ``_rescued_data`` (values without a name of
+    their own, as a JSON array, else null) and the file's ``_path`` and
+    ``_mtime``. Names that differ only in case are one column, spelled as in
+    ``feed.columns`` or else as in the first file. Empty unquoted fields read
+    null, and empty lines are no records.
+
+    A task parses a whole file, so headers and line numbers do not depend on how
+    files are dealt to tasks. The records are written once to the shared folder;
+    names and values both come from that copy.
     """
-    width = initial_columns
-    while True:
-        raw = _positional_csv(spark, paths, width)
-        # A record that reaches the last slot may have had fields cut off.
-        full = F.col("_values")[width - 1].isNotNull()
-        # One row per file of this batch, combined map-side.
-        firsts = raw.groupBy("_path").agg(
-            F.min_by("_values", "_pos").alias("_header"),
-            F.min("_pos").alias("_start"),
-            F.max(full).alias("_full"),
-        ).collect()
-        if not any(r["_full"] for r in firsts):
-            break
-        if width >= max_columns:
-            raise ValueError(f"records have {max_columns} or more fields; raise max_columns")
-        width = min(width * 4, max_columns)
-    names: list[str] = []
-    headers = []
-    for row in firsts:
-        fields = list(row["_header"])
-        present = [i for i, x in enumerate(fields) if x is not None]
-        size = present[-1] + 1 if present else 0
-        for n in fields[:size]:
-            if n is not None and n not in names:
-                names.append(n)
-        headers.append((row["_path"], row["_start"], fields[:size], size))
-    header_df = spark.createDataFrame(
-        headers, "_path string, _start long, _header array<string>, _width int"
-    )
-    # Bounded by the batch's file count.
-    data = (
-        raw.join(F.broadcast(header_df), "_path")
-        .withColumn(LINE, F.col("_pos") - F.col("_start"))
-        .where(F.col(LINE) > 0)
-    )
-    surplus = F.filter(F.slice("_values", F.col("_width") + 1, width), lambda x: x.isNotNull())
-    cols = [
-        F.get(F.col("_values"), F.array_position("_header", F.lit(n)).cast("int") - 1).alias(n)
-        for n in names
-    ]
-    return data.select(
-        *cols,
-        F.col(LINE),
-        F.when(F.size(surplus) > 0, F.to_json(surplus)).alias(RESCUED),
-        "_path",
-        "_mtime",
-    )
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "content")
+    rows = stored(files.mapInArrow(_csv_records(feed), _CSV_ROWS), "csv")
+    headers = rows.where(f"{LINE} = 0").select("_path", F.posexplode("_names").alias("_place", "_name"))
+    # One row for each distinct spelling of a column name.
+    seen = headers.groupBy("_name").agg(F.min(F.struct("_path", "_place")).alias("_first")).orderBy("_first").collect()
+    spelled = {name.lower(): name for name in feed.columns}
+    names = dict.fromkeys(spelled.setdefault(r["_name"].lower(), r["_name"]) for r in seen)
+    values = [F.col("_fields")[name.lower()].alias(name) for name in names]
+    return rows.where(f"{LINE} > 0").select(*values, LINE, RESCUED, "_path", "_mtime")
 
 
 def merge_schema_hints(inferred: T.StructType, hints: T.StructType | None) -> T.StructType:
@@ -223,7 +209,7 @@ def landed_rows(
     from ``arrivals`` (source_file, landed_at) when it lists the file, else
     the file's modification time."""
     if feed.fmt == "csv":
-        rows = read_csv_by_header(spark, paths, max_columns=feed.max_columns)
+        rows = read_csv_by_header(spark, paths, feed)
     elif feed.fmt == "json":
         rows = read_json_documents(spark, paths, feed.schema_hints)
     else:
@@ -338,6 +324,7 @@ def read_bronze(spark: SparkSession, table_path: str, schema: T.StructType | Non
     return reader.parquet(table_path)
 
 
-def rescued_as_list(rescued: Column) -> Column:
-    """Surplus CSV fields of a row, parsed back from ``_rescued_data``."""
-    return F.from_json(rescued, T.ArrayType(T.StringType()))
+def latest_batches(spark: SparkSession, table_paths: list[str]) -> str:
+    """The newest batch of each bronze table: equal texts mean that nothing landed in between."""
+    newest = [spark.read.parquet(p).agg(F.max(BATCH_COLUMN)).first()[0] for p in table_paths]
+    return json.dumps(dict(zip(table_paths, newest)))

@@ -68,6 +68,19 @@ class Warehouse:
         self.register_path(layer, name, target, comment)
         return target
 
+    def rebuilt_from(self, job: str) -> str | None:
+        """The state of the inputs that the job's last finished rebuild recorded."""
+        try:
+            done = self.spark.read.schema("state string, finished_at timestamp").parquet(f"{self.root.rstrip('/')}/_rebuilds/{job}")
+            return done.agg(F.max_by("state", "finished_at")).first()[0]
+        except AnalysisException:  # no rebuild has finished yet
+            return None
+
+    def record_rebuild(self, job: str, state: str) -> None:
+        """Record a finished rebuild; one that stops earlier is repeated by the next run."""
+        row = self.spark.range(1).select(F.lit(state).alias("state"), F.current_timestamp().alias("finished_at"))
+        row.write.mode("append").parquet(f"{self.root.rstrip('/')}/_rebuilds/{job}")
+
     def current_path(self, layer: str, name: str) -> str:
         """Folder of the newest recorded version of a snapshot table."""
         commits = self.spark.read.parquet(f"{self.path(layer, name)}/_commits")

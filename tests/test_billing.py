@@ -135,3 +135,18 @@ def test_quantiles_within_rank_bound(spark, sf001):
             target = math.ceil(qv * n)
             ranks = [i + 1 for i, x in enumerate(xs) if x == est]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_summary_reads_each_table_once_and_joins_nothing(spark, sf001):
+    from sluice.queries.billing import fct_consumption_billing
+
+    plan = fct_consumption_billing(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 2 and "Join" not in plan
+
+
+def test_totals_keep_very_large_and_very_small_amounts(spark):
+    from sluice.plans.billing import money_sum
+
+    rows = [("a", "1e30"), ("a", "5"), ("b", "0.0000004"), ("c", "N/A"), ("d", "0.1"), ("d", "0.2"), ("d", None)]
+    out = spark.createDataFrame(rows, "k string, t string").groupBy("k").agg(money_sum("t").alias("n")).collect()
+    assert dict(out) == {"a": 1e30, "b": 4e-7, "c": None, "d": 0.3}

@@ -1,4 +1,4 @@
-"""Masking per reader at read time, and effective privileges."""
+"""Masking per reader at read time, and who may read what."""
 
 from __future__ import annotations
 
@@ -6,39 +6,45 @@ from sluice.plans import governance
 from sluice.queries import governance as q
 
 
-def _pii(spark):
-    # Made-up personal data for the test.
-    rows = [("A1", "Ann", "1 Road", "81234567"), ("A2", "Bo", "2 Road", "12"), ("A3", "Cy", "3 Road", None)]
-    spark.createDataFrame(rows, "account_id string, customer_name string, address string, contact_number string") \
-        .createOrReplaceTempView("pii_for_test")
+def _table(spark, folder, name, rows, schema):
+    spark.createDataFrame(rows, schema).write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(name)
 
 
-def test_masked_view_follows_the_reading_user(spark):
-    _pii(spark)
+def test_masked_view_follows_the_reading_user_in_every_session(spark, tmp_dir):
+    # Made-up personal data for the test.
+    people = [("A1", "Ann", "1 Road", "81234567"), ("A2", "Bo", "2 Road", "12"), ("A3", "Cy", "3 Road", None)]
+    _table(spark, tmp_dir, "pii_for_test", people, "account_id string, customer_name string, address string, contact_number string")
     user = spark.sql("SELECT current_user()").collect()[0][0]
+    grants = spark.createDataFrame([("pii_data_reader", "pii_customer"), ("staff", "fct_spend")], "group_name string, table_name string")
     for member, expected in ((False, ["XXXX4567", "XXXX12", None]), (True, ["81234567", "12", None])):
-        names = [(user if member else "someone_else", "pii_data_reader"), (user, "PII_Data_Reader")]
-        groups = spark.createDataFrame(names, "user string, group_name string")
-        access = governance.apply_governance(spark, groups, pii_table="pii_for_test", masked_view="pii_view")
-        got = [r.contact_number for r in spark.table("pii_view").orderBy("account_id").collect()]
-        assert got == expected
-        unmasked = {r.user for r in access.where("privilege = 'UNMASKED'").collect()}
-        assert unmasked == ({user} if member else {"someone_else"})
+        names = [(user if member else "someone_else", "pii_data_reader"), (user, "PII_Data_Reader"), (user, "staff")]
+        _table(spark, f"{tmp_dir}/{member}", "groups_for_test", names, "user string, group_name string")
+        access = governance.apply_governance(spark, "groups_for_test", grants, "pii_for_test", "pii_view_for_test")
+        later = spark.newSession().table("pii_view_for_test").orderBy("account_id")
+        assert [r.contact_number for r in later.collect()] == expected
+        assert {r.user for r in access.where("contact_clear").collect()} == ({user} if member else {"someone_else"})
     stored = [r.contact_number for r in spark.table("pii_for_test").orderBy("account_id").collect()]
     assert stored == ["81234567", "12", None]
 
 
-def test_effective_access_on_reader_groups(spark, sf001):
-    rows = q.governance_apply(spark, sf001).collect()
-    by_user = {}
-    for r in rows:
-        by_user.setdefault(r.user, set()).add((r.securable, r.privilege))
-    assert ("column silver.pii_customer.contact_number", "UNMASKED") in by_user["user_014"]
-    # A group name that differs in case or padding is another group.
-    assert ("column silver.pii_customer.contact_number", "UNMASKED") not in by_user.get("user_004", set())
-    engineers_only = "table silver.reject_billing_transaction"
-    assert all(
-        any(g == "data_engineers" for g in [x.group_name for x in rows if x.user == u and x.securable == engineers_only])
-        for u in {r.user for r in rows if r.securable == engineers_only}
-    )
-    assert len(rows) == len({(r.user, r.securable, r.privilege, r.group_name) for r in rows})
+def test_access_review_matches_the_memberships(spark, odd):
+    groups = {}
+    for r in spark.read.parquet(f"{odd}/reader_groups.parquet").collect():
+        groups.setdefault(r.user, set()).add(r.group_name)
+    for policy in (q.READERS, {"data_analysts": ["pii_customer", "dim_vendor"]}):
+        expected = {}
+        for user, own in groups.items():
+            for group in own & set(policy):
+                for table in policy[group]:
+                    expected.setdefault((user, table), set()).add(group)
+        rows = q.access_review(spark, odd, policy).collect()
+        assert {(r.user, r.table_name): r.via_groups for r in rows} == {k: sorted(v) for k, v in expected.items()}
+        assert len(rows) == len(expected)
+        for r in rows:
+            assert r.contact_clear == ("pii_data_reader" in groups[r.user] if r.table_name == "pii_customer" else None)
+
+
+def test_governance_applies_the_mask(spark, sf0001):
+    assert q.governance_apply(spark, sf0001).count() > 0
+    masked = spark.table("pii_customer_masked").where("contact_number is not null")
+    assert masked.count() > 0 and masked.where("contact_number not like 'XXXX%'").count() == 0

@@ -62,6 +62,32 @@ def test_values_bind_by_header_name_across_files(spark, landing):
     }
 
 
+def test_no_field_or_row_is_lost(spark, tmp_dir):
+    root = f"{tmp_dir}/landing"
+    # Made-up rows with what spreadsheets export: odd headers, quotes, line breaks, missing and surplus fields.
+    wide = ",".join(f"x{i}" for i in range(40))
+    texts = {
+        "a.csv": 'Account_ID,,note,note\r\nA1,u,"say ""hi"", you","line\nbreak"\r\n\r\nA2\r\n',
+        "b.csv": f'ACCOUNT_ID,meter_id\nA3,2" pipe,,{wide}\n,""\n',
+        "c.csv": "account_id\n", "d.csv": "",
+    } | {f"many{i}.csv": "account_id\n" + "B\n" * 5 for i in range(12)}
+    for name, text in texts.items():
+        _write(f"{root}/billing/{name}", text, 1_700_000_000)
+    for parallelism in ("1", "12"):
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", parallelism)
+        ingest_files(spark, _feed(root), f"{tmp_dir}/bronze{parallelism}", f"{tmp_dir}/ck{parallelism}")
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        rows = read_bronze(spark, f"{tmp_dir}/bronze{parallelism}").collect()
+        found = {(r._source_file[8:-4], r.line_no): (r.Account_ID, r.note, r.meter_id, r._rescued_data) for r in rows if r.Account_ID != "B"}
+        assert found == {
+            ("a", 1): ("A1", 'say "hi", you', None, '["u","line\\nbreak"]'),
+            ("a", 2): ("A2", None, None, None),
+            ("b", 1): ("A3", None, '2" pipe', "[" + ",".join(f'"x{i}"' for i in range(40)) + "]"),
+            ("b", 2): (None, None, "", None),
+        }
+        assert sorted(r.line_no for r in rows if r.Account_ID == "B") == sorted([1, 2, 3, 4, 5] * 12)
+
+
 def test_rerun_without_new_files_adds_nothing(spark, landing):
     tmp, root = landing
     ingest_files(spark, _feed(root), f"{tmp}/bronze", f"{tmp}/ck")
@@ -152,18 +178,6 @@ def test_upsert_keeps_latest_whatever_the_arrival_order(spark, tmp_dir, order):
     assert got == {"A1": "1004", "A2": None, "A3": "3000"}
 
 
-def test_positional_schema_widens_until_no_field_is_cut(spark, landing):
-    from sluice.sources.files import read_csv_by_header
-
-    _, root = landing
-    paths = [f"{root}/billing/f1.csv", f"{root}/billing/f2.csv"]
-    narrow = read_csv_by_header(spark, paths, initial_columns=2)
-    wide = read_csv_by_header(spark, paths, initial_columns=64)
-    cols = ["account_id", "meter_id", "contact_number", "line_no", "_rescued_data"]
-    assert sorted(map(repr, narrow.select(cols).collect())) == sorted(map(repr, wide.select(cols).collect()))
-    assert narrow.where("_rescued_data = '[\"surplus\"]'").count() == 1
-
-
 BILLING_STREAM_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in (
         "account_id", "billing_period", "service_zone", "amount_billed", "payment_status",

@@ -136,3 +136,16 @@ def test_unused_columns_are_not_read(spark, sf0001):
 
 def test_first_failure_with_no_rules_is_null(spark):
     assert spark.range(1).select(first_failure([]).alias("r")).collect()[0].r is None
+
+
+def test_numbers_and_dates_parse_exactly(spark):
+    from sluice.functions import parse_date, parse_decimal
+
+    texts = [("12", 12.0), ("12\n", None), ("1e30", 1e30), ("0.0000004", 4e-7), (" +.5 ", 0.5), ("1,250", None), ("NaN", None), (None, None)]
+    rows = spark.createDataFrame(texts, "t string, n double").select("t", "n", parse_number("t").alias("number")).collect()
+    assert all(r.number == r.n for r in rows)
+    small = spark.createDataFrame([("0.0000004",)], "t string").select(parse_decimal("t").alias("d")).first()
+    assert float(small.d) == 4e-7
+    dates = [("2024-01-01", True), ("+12024-01-01", False), ("2024-1-1", False), ("2024-02-30", False), ("2024-01-01\n", False)]
+    for r in spark.createDataFrame(dates, "t string, ok boolean").select("t", "ok", parse_date("t", "yyyy-MM-dd").alias("d")).collect():
+        assert (r.d is not None) == r.ok, r.t

@@ -8,6 +8,9 @@ explicit pattern of what counts as a number.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +64,21 @@ def parse_date(text: Column | str, fmt: str) -> Column:
     """
     t = _col(text)
     return F.when(F.char_length(t) == len(fmt), F.try_to_date(t, fmt))
+
+
+def parse_written_date(text: Column | str, formats: Sequence[str]) -> Column:
+    """A real date written in one of ``formats``, where month and day may have one
+    digit and the year has four; else null."""
+    t = _col(text)
+    found = []
+    for fmt in formats:
+        short = fmt.replace("MM", "M").replace("dd", "d")
+        shape = re.sub("[Md]", "[0-9]{1,2}", short.replace("yyyy", "[0-9]{4}"))
+        found.append(F.when(t.rlike(rf"\A{shape}\z"), F.try_to_date(t, short)))
+    return F.coalesce(*found)
+
+
+def first_amount(text: Column | str) -> Column:
+    """The first number in free text, negative if a minus sign stands directly
+    before it; commas are thousands separators. Null when there is none."""
+    return parse_number(F.regexp_extract(F.replace(_col(text), F.lit(",")), r"-?[0-9]+(\.[0-9]+)?", 0))

@@ -12,6 +12,7 @@ nothing new leaves every table as it was.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -112,10 +113,11 @@ def update_pii(spark: SparkSession, layout: BillingLayout, max_files_per_trigger
     return target
 
 
-def rebuild_billing_tables(wh: Warehouse, bronze: DataFrame, run_ts: datetime) -> None:
+def rebuild_billing_tables(wh: Warehouse, bronze: DataFrame, run_ts: datetime, run: int) -> None:
     """Silver and gold tables from all of bronze. The validated rows are
     written once as an internal table and read back by both of their
-    consumers, rather than recomputed."""
+    consumers, rather than recomputed. The expectation counts are kept as the
+    record of ``run``; repeating a run replaces only its own record."""
     spark = wh.spark
     rejected_at = F.lit(run_ts).cast("timestamp")
     validated = plan.account_validated(bronze)
@@ -134,7 +136,7 @@ def rebuild_billing_tables(wh: Warehouse, bronze: DataFrame, run_ts: datetime) -
         observation_rows(metrics, list(expectations)),
         "expectation string, passed_rows long, failed_rows long, unknown_rows long, total_rows long",
     ).select(F.lit("billing_transaction").alias("table_name"), "*", F.lit(run_ts).cast("timestamp").alias("measured_at"))
-    report.write.mode("append").parquet(wh.path("silver", "_expectations"))
+    report.write.mode("overwrite").parquet(f"{wh.path('silver', '_expectations')}/run={run}")
     wh.write_snapshot(plan.reject_billing_transaction(validated_tx, rejected_at), "silver",
                       "reject_billing_transaction", plan.COMMENTS["reject_billing_transaction"])
     summary = plan.fct_consumption_billing(wh.read("silver", "billing_transaction"))
@@ -147,9 +149,11 @@ def refresh_billing(
     arrivals: DataFrame | None = None,
     max_files_per_trigger: int | None = 1000,
     after_write: Callable[[int], None] | None = None,
+    run: int | None = None,
 ) -> DataFrame:
     """Run the billing job once; returns the zone-by-period summary as
-    written. ``arrivals`` (source_file, landed_at), when given, supplies each
+    written. ``run`` numbers this run in the history of expectation counts; by
+    default it is the newest batch that the run reads. ``arrivals`` (source_file, landed_at), when given, supplies each
     file's landing time; otherwise its modification time is used."""
     run_ts = datetime.now(timezone.utc)
     wh = ingest_billing(spark, layout, arrivals, max_files_per_trigger, after_write)
@@ -160,7 +164,8 @@ def refresh_billing(
         wh.register_path("silver", "pii_customer", pii.version_path(latest), plan.COMMENTS["pii_customer"])
     state = latest_batches(spark, [wh.path("bronze", "billing_raw")])
     if wh.rebuilt_from("billing") != state:
-        rebuild_billing_tables(wh, bronze_frame(read_bronze(spark, wh.path("bronze", "billing_raw"))), run_ts)
+        run = max(json.loads(state).values()) if run is None else run
+        rebuild_billing_tables(wh, bronze_frame(read_bronze(spark, wh.path("bronze", "billing_raw"))), run_ts, run)
         wh.record_rebuild("billing", state)
     return wh.read("gold", "fct_consumption_billing")
 

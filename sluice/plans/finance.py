@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.functions import default_with_flag, extract_number, parse_date, parse_number
+from sluice.functions.parse import first_amount, parse_written_date
 from sluice.operators import (
     conform,
     explode_records,
+    keep_latest,
     rejected_rows,
     tag_first_failure,
     union_all,
     valid_rows,
 )
-from sluice.operators.quality import REASON
 
 INVOICE_TABLE = "invoice_pages"
 
@@ -96,6 +97,7 @@ class WorkOrderFeed:
     cost_mode: str = "number"
     cost_pattern: str = r"[\d.]+"
     landing_dir: str = ""
+    other_date_formats: tuple[str, ...] = ()
 
     @property
     def raw_table(self) -> str:
@@ -118,7 +120,8 @@ WORK_ORDER_FEEDS = (
     WorkOrderFeed("A", "contractor_a_workorders", "work_order_id", "site_location", "work_description",
                   "date_completed", "yyyy-MM-dd", "cost_sgd", "number", landing_dir="contractor_a"),
     WorkOrderFeed("B", "contractor_b_workorders", "WO_Number", "Location", "Desc",
-                  "CompletionDate", "dd/MM/yyyy", "Amount", "number", landing_dir="contractor_b"),
+                  "CompletionDate", "dd/MM/yyyy", "Amount", "number", landing_dir="contractor_b",
+                  other_date_formats=("yyyy-MM-dd",)),
     WorkOrderFeed("C", "contractor_c_workorders", "id", "loc_id", "notes",
                   "completed_on", "yyyy/MM/dd", "charge", "extract", landing_dir="contractor_c"),
 )
@@ -145,7 +148,7 @@ INVOICE_PAGE_HINTS = T.StructType([
         T.StructField("line_items", T.ArrayType(T.StructType([
             T.StructField("line_no", T.LongType()),
             T.StructField("description", T.StringType()),
-            T.StructField("qty", T.LongType()),
+            T.StructField("qty", T.DoubleType()),
             T.StructField("unit_cost", T.DoubleType()),
         ]))),
     ]))),
@@ -218,6 +221,31 @@ def contractor_reconciled(feeds: Sequence[tuple[WorkOrderFeed, DataFrame]]) -> D
     )
 
 
+def corrected_work_orders(feeds: Sequence[tuple[WorkOrderFeed, DataFrame]]) -> DataFrame:
+    """One row per contractor and work order: its latest row with an id, a date
+    and a cost, read in every form that the contractor writes.
+
+    ``reconciled_cost`` is what the strict rules of the feed read from that row.
+    Repeated rows change nothing.
+    """
+    read = [
+        conform(raw, {
+            "contractor_id": F.lit(feed.contractor_id),
+            "work_order_id": F.col(feed.id_column),
+            "zone": F.col(feed.zone_column),
+            "description": F.col(feed.description_column),
+            "completion_date": parse_written_date(feed.date_column, (feed.date_format, *feed.other_date_formats)),
+            "cost_sgd": first_amount(feed.cost_column),
+            "reconciled_cost": feed.cost(),
+            "_source_file": F.col("_source_file"), "_ingest_ts": F.col("_ingest_ts"), "line_no": F.col("line_no"),
+        })
+        for feed, raw in feeds
+    ]
+    usable = union_all(read).dropna(subset=["work_order_id", "completion_date", "cost_sgd"])
+    values = ["zone", "description", "completion_date", "cost_sgd", "reconciled_cost", "_source_file", "_ingest_ts"]
+    return keep_latest(usable, ["contractor_id", "work_order_id"], ["_ingest_ts", "_source_file", "line_no"], values)
+
+
 def contractor_workorder(reconciled: DataFrame) -> DataFrame:
     """Accepted work orders, with their (always null) reason kept."""
     return valid_rows(reconciled)
@@ -270,7 +298,3 @@ def invoice_line_enriched(header: DataFrame, lines: DataFrame) -> DataFrame:
         "invoice_id", "site_zone", "project_code", "vendor_id", "currency",
         "line_no", "qty", "unit_cost", "line_total",
     )
-
-
-def drop_reason(df: DataFrame) -> DataFrame:
-    return df.drop(REASON)

@@ -10,7 +10,7 @@ runs. Each micro-batch of new paths is read as a batch in ``foreachBatch``:
   its meaning, and columns a file lacks read null. Values without a name of
   their own are kept in ``_rescued_data`` rather than dropped.
 * JSON files are read whole (one document per file); types of known fields
-  are pinned by schema hints and new top-level fields are adopted.
+  are pinned by schema hints, new fields are adopted, and unreadable text is kept.
 
 Every batch is written to ``<table>/batch_id=<id>`` with overwrite, so a
 batch replayed after a crash replaces its own output instead of adding to
@@ -23,6 +23,7 @@ import csv
 import io
 import itertools
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -107,21 +108,28 @@ def relative_name(path: str, root: str | None) -> str:
     return path[pos + len(marker):] if pos >= 0 else path
 
 
+_LONE_RETURN = re.compile("\r(?!\n)")
 _CSV_ROWS = "_path string, _mtime timestamp, line_no long, _names array<string>, _fields map<string,string>, _rescued_data string"
 
 
-def _csv_records(feed: FileFeed) -> Callable:
+def csv_records(feed: FileFeed, encoding: str | None = None) -> Callable:
     """Parser of whole CSV files: the header as record 0 with its names, then
-    the data records with values by lower-case name."""
+    the data records with values by lower-case name. Records end at a line feed,
+    with or without a carriage return; a carriage return alone is text."""
     names = [f.split()[0] for f in _CSV_ROWS.split(", ")]
     types = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.list_(pa.string()), pa.map_(pa.string(), pa.string()), pa.string()]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(2**31 - 1)
         for path, mtime, content in (row for batch in batches for row in zip(*batch.columns)):
-            text = io.StringIO(content.as_py().decode(feed.encoding, "replace").removeprefix("\ufeff"), newline="")
-            records = csv.reader(text, delimiter=feed.delimiter, quotechar=feed.quote, escapechar=feed.escape, quoting=csv.QUOTE_NOTNULL)
+            text = content.as_py().decode(encoding or feed.encoding, "replace").removeprefix("\ufeff")
+            if lone := _LONE_RETURN.search(text):  # the csv module would end a record there
+                lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+                text = _LONE_RETURN.sub(lone, text)
+            records = csv.reader(io.StringIO(text, newline=""), delimiter=feed.delimiter, quotechar=feed.quote, escapechar=feed.escape, quoting=csv.QUOTE_NOTNULL)
             records = (r for r in records if r)
+            if lone:
+                records = ([v and v.replace(lone, "\r") for v in r] for r in records)
             header = [name or "" for name in next(records, [])]
             keys = [name.lower() for name in header]
             # A value without a name of its own is kept aside: unnamed, repeated and surplus fields.
@@ -158,7 +166,7 @@ def read_csv_by_header(spark: SparkSession, paths: list[str], feed: FileFeed) ->
     names and values both come from that copy.
     """
     files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "content")
-    rows = stored(files.mapInArrow(_csv_records(feed), _CSV_ROWS), "csv")
+    rows = stored(files.mapInArrow(csv_records(feed), _CSV_ROWS), "csv")
     headers = rows.where(f"{LINE} = 0").select("_path", F.posexplode("_names").alias("_place", "_name"))
     # One row for each distinct spelling of a column name.
     seen = headers.groupBy("_name").agg(F.min(F.struct("_path", "_place")).alias("_first")).orderBy("_first").collect()
@@ -168,24 +176,27 @@ def read_csv_by_header(spark: SparkSession, paths: list[str], feed: FileFeed) ->
     return rows.where(f"{LINE} > 0").select(*values, LINE, RESCUED, "_path", "_mtime")
 
 
-def merge_schema_hints(inferred: T.StructType, hints: T.StructType | None) -> T.StructType:
-    """Inferred top-level fields, with hinted fields taking the hinted type and
-    hinted fields missing from the data added."""
+def merge_schema_hints(inferred: T.DataType, hints: T.DataType | None) -> T.DataType:
+    """Hinted fields first, with their hinted types, then the fields that only
+    the data have, at every level of nesting."""
     if hints is None:
         return inferred
-    hinted = {f.name: f for f in hints.fields}
-    fields = [hinted.get(f.name, f) for f in inferred.fields]
-    present = {f.name for f in inferred.fields}
-    fields += [f for f in hints.fields if f.name not in present]
-    return T.StructType(fields)
+    if isinstance(hints, T.ArrayType) and isinstance(inferred, T.ArrayType):
+        return T.ArrayType(merge_schema_hints(inferred.elementType, hints.elementType))
+    if not (isinstance(hints, T.StructType) and isinstance(inferred, T.StructType)):
+        return hints
+    found, hinted = {f.name: f.dataType for f in inferred.fields}, set(hints.names)
+    known = [T.StructField(f.name, merge_schema_hints(found[f.name], f.dataType) if f.name in found else f.dataType) for f in hints.fields]
+    return T.StructType(known + [f for f in inferred.fields if f.name not in hinted])
 
 
 def read_json_documents(spark: SparkSession, paths: list[str], hints: T.StructType | None = None) -> DataFrame:
     """One row per JSON document (one per file), nesting kept; known fields
-    take their hinted types, new top-level fields are adopted."""
+    take their hinted types and new fields are adopted at every level. The text of
+    a document that cannot be read is kept in ``_corrupt_record``."""
     inferred = spark.read.option("multiLine", "true").json(paths).schema
     inferred = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
-    schema = merge_schema_hints(inferred, hints)
+    schema = T.StructType([*merge_schema_hints(inferred, hints).fields, T.StructField("_corrupt_record", T.StringType())])
     return (
         spark.read.schema(schema)
         .option("multiLine", "true")

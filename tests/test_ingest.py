@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.sources.files import FileFeed, ingest_files, read_bronze
+from sluice.plans.finance import INVOICE_PAGE_HINTS
+from sluice.sources.files import FileFeed, ingest_files, read_bronze, read_json_documents
 from sluice.sources.tables import VersionedTable
 from sluice.streaming.upsert import read_stream, upsert_latest
 
@@ -230,3 +231,15 @@ def test_incremental_summary_follows_superseding_rows(spark, tmp_dir):
         assert got == sorted(map(repr, fct_consumption_billing(transactions).collect()))
     final = {(r.service_zone, r.billing_period): r.total_accounts for r in summary.read().collect()}
     assert final == {("North", "2024-01"): 2, ("North", "2024-02"): 1}
+
+
+def test_invoice_files_keep_new_fields_fractions_and_unreadable_text(spark, tmp_dir):
+    # Pages made up for this test, one of them deliberately cut off.
+    cut = '{"meta": {"page": 2}, "data": ['
+    _write(f"{tmp_dir}/erp/p1.json", '{"data": [{"invoice_id": "I1", "terms": "30 days", "line_items": [{"qty": 2.5, "tax": "SR"}]}]}', 1_700_000_000)
+    _write(f"{tmp_dir}/erp/p2.json", cut, 1_700_000_000)
+    pages = read_json_documents(spark, [f"{tmp_dir}/erp/p1.json", f"{tmp_dir}/erp/p2.json"], INVOICE_PAGE_HINTS)
+    good, bad = pages.orderBy("_path").collect()
+    invoice = good["data"][0]
+    assert (invoice["terms"], invoice["line_items"][0]["qty"], invoice["line_items"][0]["tax"]) == ("30 days", 2.5, "SR")
+    assert good["_corrupt_record"] is None and bad["_corrupt_record"].strip() == cut and bad["data"] is None

@@ -8,7 +8,7 @@ the quality rules matters: a row carries the first rule it fails.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import convert_unit, map_values, parse_decimal, parse_number
@@ -160,7 +160,32 @@ def latest_transactions(bronze: DataFrame) -> DataFrame:
     return _as_transactions(keep_latest(bronze.dropna(subset=keys), keys, LATEST_ORDER, values))
 
 
-def _as_transactions(accepted: DataFrame) -> DataFrame:
+def billing_summary_history(bronze: DataFrame) -> DataFrame:
+    """The zone-by-period summary as it stood after each month in which rows landed.
+
+    The last row of each account and period within a month counts from that month
+    until the month of the next one. Rows that count over the same months are summed
+    first, so what is repeated for every month are sums, not transactions.
+    """
+    landed = F.trunc(F.to_utc_timestamp("_ingest_ts", F.current_timezone()), "month")
+    bronze = bronze.withColumn("since", landed)
+    months = bronze.select(F.col("since").alias("as_of")).distinct()
+    keys = ["account_id", "billing_period", "since"]
+    values = ["service_zone", "amount_billed", "payment_status", "consumption_value", "consumption_unit"]
+    versions = keep_latest(bronze.dropna(subset=keys[:2]), keys, LATEST_ORDER, values)
+    until = F.lead("since").over(Window.partitionBy("account_id", "billing_period").orderBy("since"))
+    spans = _as_transactions(versions.withColumn("until", until), "since", "until")
+    sums = fct_consumption_billing(spans, "since", "until")
+    month = F.expr("INTERVAL 1 MONTH")
+    last = F.coalesce(F.col("until") - month, months.agg(F.max("as_of")).scalar()).cast("date")
+    stood = sums.withColumn("as_of", F.explode(F.sequence("since", last, month))).join(months, "as_of", "left_semi")
+    measures = [c for c in sums.columns if c not in ("service_zone", "billing_period", "since", "until")]
+    return stood.groupBy(F.date_format("as_of", "yyyy-MM").alias("as_of_month"), "service_zone", "billing_period").agg(
+        *[F.sum(c).alias(c) for c in measures]
+    )
+
+
+def _as_transactions(accepted: DataFrame, *more: str) -> DataFrame:
     m3 = consumption_m3()
     return accepted.select(
         "account_id",
@@ -170,6 +195,7 @@ def _as_transactions(accepted: DataFrame) -> DataFrame:
         payment_status_clean().alias("payment_status_clean"),
         m3.alias("consumption_value_m3"),
         (m3 < 0).alias("is_suspect_reading"),
+        *more,
     )
 
 
@@ -193,9 +219,9 @@ def money_sum(text: Column | str) -> Column:
     return F.coalesce(sums[0] + sums[1], *sums)
 
 
-def fct_consumption_billing(transactions: DataFrame) -> DataFrame:
+def fct_consumption_billing(transactions: DataFrame, *more_keys: str) -> DataFrame:
     """Zone-by-period summary of the accepted transactions."""
-    return transactions.groupBy("service_zone", "billing_period").agg(
+    return transactions.groupBy("service_zone", "billing_period", *more_keys).agg(
         F.sum("consumption_value_m3").alias("total_consumption_m3"),
         money_sum("amount_billed").alias("total_billed"),
         F.count_if(F.col("payment_status_clean") == "OVERDUE").alias("overdue_accounts"),

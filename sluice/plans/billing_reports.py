@@ -7,10 +7,11 @@ did to raw values, and how accounts and zones behave over time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import is_number, parse_number, unit_divisor
+from sluice.operators import keep_latest
 from sluice.operators.quality import REASON
 from sluice.plans.billing import (
     DUPLICATE_PERIOD,
@@ -163,6 +164,24 @@ def dim_customer_account_as_of(account_validated: DataFrame, as_of: Column) -> D
     return dim_customer_account(account_validated.where(F.col("_ingest_ts") <= as_of))
 
 
+def account_history(bronze: DataFrame) -> DataFrame:
+    """Meter and zone of every account over time: one row for each unbroken run of
+    equal states, from when it was loaded until the next state was.
+
+    Loads are reduced to their latest row first, so an account's window holds one
+    row for each time at which it was loaded.
+    """
+    state = ["meter_id", "service_zone"]
+    loads = keep_latest(bronze.where("account_id is not null"), ["account_id", "_ingest_ts"], ["_source_file", "line_no"], state)
+    order = Window.partitionBy("account_id").orderBy("_ingest_ts")
+    now = F.struct(*state)
+    starts = loads.withColumn("_before", F.lag(now).over(order)).where(~now.eqNullSafe(F.col("_before")))
+    until = F.lead("_ingest_ts").over(order)
+    return starts.select(
+        "account_id", F.col("_ingest_ts").alias("valid_from"), until.alias("valid_to"), *state, until.isNull().alias("is_current")
+    )
+
+
 def meter_changes(bronze: DataFrame) -> DataFrame:
     """Accounts billed under two or more meters, with each meter's first and
     last load time."""

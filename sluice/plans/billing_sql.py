@@ -238,3 +238,88 @@ REJECTED_TRANSACTION_ROWS_SQL = "WITH " + BRONZE_CTE + """
 SELECT account_id, billing_period, service_zone, amount_billed, _dq_reason, _source_file, _ingest_ts
 FROM billing_validated WHERE _dq_reason IS NOT NULL
 """
+
+CONSUMPTION_ANOMALY_SCORES_SQL = "WITH " + BRONZE_CTE + """,
+centred AS (
+  SELECT account_id, billing_period, consumption_value_m3,
+         count(*) OVER (PARTITION BY account_id) AS readings,
+         median(consumption_value_m3) OVER (PARTITION BY account_id) AS median_m3
+  FROM billing_transaction WHERE consumption_value_m3 IS NOT NULL
+),
+spread AS (
+  SELECT account_id, 1.4826 * greatest(median(abs(consumption_value_m3 - median_m3)), 0.05 * abs(any_value(median_m3)), 0.1) AS spread_m3
+  FROM centred GROUP BY account_id
+)
+SELECT account_id, billing_period, consumption_value_m3, readings, median_m3, spread_m3,
+       (consumption_value_m3 - median_m3) / spread_m3 AS deviation,
+       abs((consumption_value_m3 - median_m3) / spread_m3) > 3.5 AS is_anomaly
+FROM centred JOIN spread USING (account_id)
+"""
+
+ACCOUNT_HISTORY_SQL = "WITH " + BRONZE_CTE + """,
+loads AS (
+  SELECT account_id, _ingest_ts, meter_id, service_zone FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, _ingest_ts ORDER BY _source_file DESC, line_no DESC) AS _rn
+    FROM billing_bronze WHERE account_id IS NOT NULL
+  ) WHERE _rn = 1
+),
+placed AS (
+  SELECT *, row_number() OVER w AS _place, lag(meter_id) OVER w AS _meter, lag(service_zone) OVER w AS _zone
+  FROM loads WINDOW w AS (PARTITION BY account_id ORDER BY _ingest_ts)
+),
+runs AS (
+  SELECT *, lead(_ingest_ts) OVER (PARTITION BY account_id ORDER BY _ingest_ts) AS _next
+  FROM placed WHERE _place = 1 OR _meter IS DISTINCT FROM meter_id OR _zone IS DISTINCT FROM service_zone
+)
+SELECT account_id, _ingest_ts AS valid_from, _next AS valid_to, meter_id, service_zone, _next IS NULL AS is_current
+FROM runs
+"""
+
+# Each month's summary afresh, from all rows landed by its end.
+BILLING_SUMMARY_HISTORY_SQL = "WITH " + BRONZE_CTE + """,
+landed AS (SELECT *, strftime(_ingest_ts AT TIME ZONE 'UTC', '%Y-%m') AS _month FROM billing_bronze),
+stood AS (
+  SELECT m.as_of_month, b.*, row_number() OVER (
+           PARTITION BY m.as_of_month, account_id, billing_period
+           ORDER BY _ingest_ts DESC, _source_file DESC, line_no DESC) AS _rn
+  FROM landed b JOIN (SELECT DISTINCT _month AS as_of_month FROM landed) m ON b._month <= m.as_of_month
+  WHERE account_id IS NOT NULL AND billing_period IS NOT NULL
+)
+SELECT as_of_month, service_zone, billing_period,
+       sum(""" + _num("consumption_value") + """ / CASE WHEN consumption_unit = 'L' THEN 1000 ELSE 1 END) AS total_consumption_m3,
+       CAST(sum(""" + _dec("amount_billed") + """) AS DOUBLE) AS total_billed,
+       count(*) FILTER (WHERE payment_status IS NULL OR upper(payment_status) NOT IN ('PAID', 'PEND', 'PENDING')) AS overdue_accounts,
+       count(*) AS total_accounts,
+       CAST(sum(CAST(""" + _num("consumption_value") + """ < 0 AS INTEGER)) AS BIGINT) AS suspect_reading_count
+FROM stood WHERE _rn = 1
+GROUP BY as_of_month, service_zone, billing_period
+"""
+
+OVERDUE_NEXT_PERIOD_SQL = """
+WITH accepted AS (
+  SELECT account_id, billing_period, """ + _num("amount_billed") + """ AS amount,
+         payment_status IS NULL OR upper(payment_status) NOT IN ('PAID', 'PEND', 'PENDING') AS overdue
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id, billing_period
+                                 ORDER BY landed_at DESC, source_file DESC, line_no DESC) AS _rn
+    FROM billing_extract_district WHERE account_id IS NOT NULL
+  ) WHERE _rn = 1 AND regexp_full_match(billing_period, '[0-9]{4}-?(0[1-9]|1[0-2])')
+),
+months AS (
+  SELECT account_id, left(billing_period, 4) || '-' || right(billing_period, 2) AS month,
+         max(length(billing_period)) AS form
+  FROM accepted GROUP BY ALL
+),
+billed AS (
+  SELECT m.account_id, m.month, a.amount, a.overdue, row_number() OVER (PARTITION BY m.account_id ORDER BY m.month) AS place
+  FROM months m JOIN accepted a ON a.account_id = m.account_id AND length(a.billing_period) = m.form
+       AND left(a.billing_period, 4) || '-' || right(a.billing_period, 2) = m.month
+)
+SELECT b.account_id, b.month, any_value(n.month) AS next_month, any_value(n.overdue) AS overdue_next,
+       any_value(n.month) >= '2024-01' AS held_out, count(*) AS billed_months,
+       count(*) FILTER (WHERE p.overdue) AS overdue_months,
+       b.place - coalesce(max(p.place) FILTER (WHERE NOT p.overdue), 0) AS overdue_streak, avg(p.amount) AS mean_billed
+FROM billed b JOIN billed p ON p.account_id = b.account_id AND p.place <= b.place
+LEFT JOIN billed n ON n.account_id = b.account_id AND n.place = b.place + 1
+GROUP BY b.account_id, b.month, b.place
+"""

@@ -19,6 +19,7 @@ from sluice.plans.finance import (
     line_totals_per_invoice,
 )
 from sluice.operators.reshape import explode_records
+from sluice.sources.deliveries import json_object
 
 # Latest delivery of an invoice: greatest load time, then page file path.
 DELIVERY_ORDER = ("_ingest_ts", "_source_file")
@@ -220,3 +221,48 @@ def vendor_identity_components(exploded: DataFrame) -> DataFrame:
     norm = normalized_vendor_name(F.col("vendor_name"))
     edges = rows.select("vendor_id", norm.alias("name_key")).where(F.col("name_key") != "")
     return components_by_shared_key(edges, "vendor_id", "name_key", nodes=rows.select("vendor_id"))
+
+
+def invoice_line_duplicates(pages: DataFrame) -> DataFrame:
+    """Line numbers that repeat within one delivery of an invoice, and how the
+    repeated lines differ. A delivery is one place in one page file."""
+    invoices = pages.select("_source_file", F.posexplode("data").alias("_place", "inv")).where("inv.invoice_id is not null")
+    lines = invoices.select("_source_file", "_place", "inv.invoice_id", F.explode("inv.line_items").alias("line"))
+    fields = ["description", "qty", "unit_cost"]
+    lines = lines.select("_source_file", "_place", "invoice_id", *[f"line.{c}" for c in ("line_no", *fields)]).where("line_no is not null")
+    # Two or more values: unequal ones, or some null and some not.
+    differs = [((F.min(c) != F.max(c)) | F.count(c).between(1, F.count("*") - 1)).alias(f"{c}_differs") for c in fields]
+    repeated = lines.groupBy("_source_file", "_place", "invoice_id", "line_no").agg(
+        F.count("*").alias("lines"), F.count_distinct(F.struct(*fields)).alias("distinct_lines"),
+        *[F.coalesce(d, F.lit(False)).alias(f"{c}_differs") for c, d in zip(fields, differs)],
+        F.sum(F.col("qty") * F.col("unit_cost")).alias("total"),
+    )
+    return repeated.where("lines > 1").select(
+        "invoice_id", "_source_file", "line_no", "lines", "distinct_lines", *[f"{c}_differs" for c in fields], "total"
+    )
+
+
+def invoice_page_lines(pages: DataFrame) -> DataFrame:
+    """Every line item of invoice pages kept as text (_source_file, _ingest_ts, content).
+
+    An invoice without lines, a page without invoices and an unreadable page give
+    one row each; ``corrupt_text`` is the content of an unreadable page.
+    Positions count from 1. Fields are looked up in the text itself, so those
+    that only later pages carry need no change of schema.
+    """
+    lineage = ["_source_file", "_ingest_ts"]
+    read = pages.select(*lineage, "content", json_object("content").alias("page"))
+    invoices = read.select(
+        *lineage, F.when(F.col("page").isNull(), F.col("content")).alias("corrupt_text"),
+        F.posexplode_outer(F.try_variant_get("page", "$.data", "array<variant>")).alias("invoice_pos", "invoice"),
+    )
+    lines = invoices.select("*", F.posexplode_outer(F.try_variant_get("invoice", "$.line_items", "array<variant>")).alias("line_pos", "line"))
+    of = lambda record, name, kind="string": F.try_variant_get(record, f"$.{name}", kind)
+    return lines.select(
+        *lineage, *[(F.col(c) + 1).cast("long").alias(c) for c in ("invoice_pos", "line_pos")],
+        of("invoice", "invoice_id").alias("invoice_id"),
+        *[of("invoice", f"vendor.{c}").alias(f"vendor_{c}") for c in ("id", "name", "country")],
+        *[of("invoice", c).alias(c) for c in ("site_zone", "currency", "payment_terms")],
+        of("line", "line_no", "long").alias("line_no"), of("line", "description").alias("description"),
+        *[of("line", c, "double").alias(c) for c in ("qty", "unit_cost")], of("line", "tax_code").alias("tax_code"), "corrupt_text",
+    )

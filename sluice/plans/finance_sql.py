@@ -231,3 +231,43 @@ FROM (SELECT site_zone AS zone, 1 AS i, 0 AS w FROM invoice_header
       UNION ALL SELECT zone, 0, 1 FROM contractor_workorder)
 GROUP BY zone
 """)
+
+INVOICE_LINE_DUPLICATES_SQL = _q(""",
+deliveries AS (SELECT row_number() OVER () AS delivery, * FROM invoice_exploded WHERE invoice_id IS NOT NULL),
+lines AS (SELECT delivery, invoice_id, _source_file, unnest(line_items) AS li FROM deliveries)
+SELECT invoice_id, _source_file, li.line_no AS line_no, count(*) AS lines,
+       count(DISTINCT (li.description, li.qty, li.unit_cost)) AS distinct_lines,
+       count(DISTINCT coalesce('=' || li.description, '')) > 1 AS description_differs,
+       count(DISTINCT coalesce('=' || li.qty, '')) > 1 AS qty_differs,
+       count(DISTINCT coalesce('=' || li.unit_cost, '')) > 1 AS unit_cost_differs,
+       sum(li.qty * li.unit_cost) AS total
+FROM lines WHERE li.line_no IS NOT NULL
+GROUP BY delivery, invoice_id, _source_file, li.line_no HAVING count(*) > 1
+""")
+
+
+def _corrected(table: str, cid: str, names: str, dates: list[tuple[str, str]], plain_cost: str) -> str:
+    """One contractor's rows; ``names`` lists its id, zone, description, date and cost columns."""
+    order, zone, description, date, cost = names.split()
+    read = ", ".join(_date(date, shape, fmt) for shape, fmt in dates)
+    return f"""
+SELECT '{cid}' AS contractor_id, {order} AS work_order_id, {zone} AS zone, "{description}" AS description,
+       coalesce({read}) AS completion_date,
+       TRY_CAST(nullif(regexp_extract(replace({cost}, ',', ''), '-?[0-9]+([.][0-9]+)?', 0), '') AS DOUBLE) AS cost_sgd,
+       {plain_cost} AS reconciled_cost, source_file AS _source_file, landed_at AS _ingest_ts, line_no
+FROM {table}"""
+
+
+_YMD = ("[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d")
+
+CONTRACTOR_WORKORDER_CORRECTED_SQL = "SELECT * EXCLUDE (line_no, _rn) FROM (SELECT *, row_number() OVER (" \
+    "PARTITION BY contractor_id, work_order_id ORDER BY _ingest_ts DESC, _source_file DESC, line_no DESC) AS _rn FROM (" + \
+    " UNION ALL ".join([
+        _corrected("contractor_a_workorders", "A", "work_order_id site_location work_description date_completed cost_sgd",
+                   [_YMD], _num("cost_sgd")),
+        _corrected("contractor_b_workorders", "B", "WO_Number Location Desc CompletionDate Amount",
+                   [("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"), _YMD], _num("Amount")),
+        _corrected("contractor_c_workorders", "C", "id loc_id notes completed_on charge",
+                   [("[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}", "%Y/%m/%d")], _num("regexp_extract(charge, '[0-9.]+', 0)")),
+    ]) + """
+) WHERE work_order_id IS NOT NULL AND completion_date IS NOT NULL AND cost_sgd IS NOT NULL) WHERE _rn = 1"""

@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding ``billing_extract`` and
 ``billing_extract_v2`` (and ``reader_groups`` for masked reads) and returns a
-lazy DataFrame; nothing is collected or written.
+lazy DataFrame. Only ``billing_file_ingest`` writes: its bronze table.
 """
 
 from __future__ import annotations
@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from sluice.operators import is_member, masked
 from sluice.functions import mask_tail
 from sluice.plans import billing as plan
+from sluice.plans import billing_models as models
 from sluice.plans import billing_reports as reports
+from sluice.session import scratch_dir
+from sluice.sources.deliveries import csv_files, csv_rows, take_deliveries
+from sluice.sources.files import FileFeed
 from sluice.sources.landed import bronze_from_landed, read_table
 
 PRIVILEGED_GROUP = "pii_data_reader"
@@ -48,9 +52,7 @@ def _billing_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # A landed file's copies cannot change which row is the latest, so they stay.
-    frames = [read_table(spark, tables_dir, t) for t in plan.BILLING_TABLES]
-    return plan.latest_transactions(bronze_from_landed(frames, drop_file_copies=False, columns=TRANSACTION_INPUT))
+    return plan.latest_transactions(_with_copies(spark, tables_dir, TRANSACTION_INPUT))
 
 
 def billing_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,14 +198,46 @@ def consumption_quantiles_by_zone(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def consumption_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Newest monthly reading of each account scored against its history."""
-    from sluice.plans.billing_models import consumption_anomaly_scores
+    """Every monthly reading scored against the account's earlier months."""
+    return models.new_reading_scores(_transactions(spark, tables_dir))
+
+
+def consumption_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every reading scored against all of the account's readings."""
+    return models.consumption_anomaly_scores(_transactions(spark, tables_dir))
+
+
+def overdue_next_period(spark: SparkSession, tables_dir: str, hold_from: str = "2024-01") -> DataFrame:
+    """Rows to train and test an overdue score on, from the district's bills."""
+    district = read_table(spark, tables_dir, "billing_extract_district")
+    bronze = bronze_from_landed([district], drop_file_copies=False, columns=TRANSACTION_INPUT)
+    return models.overdue_next_period(plan.latest_transactions(bronze), hold_from)
+
+
+def _with_copies(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """Bronze rows for queries that a landed file's copies cannot change."""
+    frames = [read_table(spark, tables_dir, t) for t in plan.BILLING_TABLES]
+    return bronze_from_landed(frames, drop_file_copies=False, columns=columns)
+
+
+def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.account_history(_with_copies(spark, tables_dir, ("account_id", "meter_id", "service_zone")))
+
 
-    return consumption_anomaly_scores(_transactions(spark, tables_dir))
+def billing_summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plan.billing_summary_history(_with_copies(spark, tables_dir, TRANSACTION_INPUT))
+
+
+def billing_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land delivered billing files in a bronze table and return its records."""
+    table = scratch_dir(spark, "billing-files")
+    records = csv_files(FileFeed("billing", ""))
+    for batch in range(2):  # the second batch finds every path taken
+        take_deliveries(read_table(spark, tables_dir, "billing_files"), table, batch, records)
+    columns = [c for c in plan.EXTRACT_COLUMNS if c not in ("read_date", "previous_reading", "current_reading")]
+    return csv_rows(spark, table, tuple(columns))
 
 
 def overdue_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each account's next billed month is overdue."""
-    from sluice.plans.billing_models import overdue_risk_scores
-
-    return overdue_risk_scores(_transactions(spark, tables_dir))
+    return models.overdue_risk_scores(_transactions(spark, tables_dir))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.plans import finance as plan
 from sluice.plans import finance_reports as reports
+from sluice.session import scratch_dir
+from sluice.sources.deliveries import take_deliveries
 from sluice.sources.landed import bronze_from_landed, read_table
 
 
@@ -183,3 +185,21 @@ def zone_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vendor_identity_components(_exploded(spark, tables_dir))
+
+
+def contractor_workorder_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work orders once each, with every written form of date and cost read."""
+    raw = lambda feed: bronze_from_landed([read_table(spark, tables_dir, feed.table)], drop_file_copies=False)
+    return plan.corrected_work_orders([(feed, raw(feed)) for feed in plan.WORK_ORDER_FEEDS])
+
+
+def invoice_line_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.invoice_line_duplicates(erp_invoice_raw(spark, tables_dir))
+
+
+def invoice_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land delivered invoice pages as text in a bronze table and return their lines."""
+    table = scratch_dir(spark, "invoice-files")
+    for batch in range(2):  # the second batch finds every path taken
+        take_deliveries(read_table(spark, tables_dir, "invoice_files"), table, batch)
+    return reports.invoice_page_lines(spark.read.parquet(table))

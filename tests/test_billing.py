@@ -34,6 +34,10 @@ CASES = [
     ("account_billing_history", q.account_billing_history, sql.ACCOUNT_BILLING_HISTORY_SQL),
     ("account_period_gaps", q.account_period_gaps, sql.ACCOUNT_PERIOD_GAPS_SQL),
     ("meter_changes", q.meter_changes, sql.METER_CHANGES_SQL),
+    ("consumption_anomaly_scores", q.consumption_anomaly_scores, sql.CONSUMPTION_ANOMALY_SCORES_SQL),
+    ("account_history", q.account_history, sql.ACCOUNT_HISTORY_SQL),
+    ("billing_summary_history", q.billing_summary_history, sql.BILLING_SUMMARY_HISTORY_SQL),
+    ("overdue_next_period", q.overdue_next_period, sql.OVERDUE_NEXT_PERIOD_SQL),
 ]
 
 

@@ -38,6 +38,8 @@ CASES = [
     ("invoice_currency_profile", q.invoice_currency_profile, sql.INVOICE_CURRENCY_PROFILE_SQL),
     ("contractor_cost_extraction_audit", q.contractor_cost_extraction_audit, sql.CONTRACTOR_COST_EXTRACTION_AUDIT_SQL),
     ("zone_coverage", q.zone_coverage, sql.ZONE_COVERAGE_SQL),
+    ("invoice_line_duplicates", q.invoice_line_duplicates, sql.INVOICE_LINE_DUPLICATES_SQL),
+    ("contractor_workorder_corrected", q.contractor_workorder_corrected, sql.CONTRACTOR_WORKORDER_CORRECTED_SQL),
 ]
 
 

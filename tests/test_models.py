@@ -1,64 +1,66 @@
-"""Learned scores: anomaly scores against a brute-force version, risk scores
-against held-out months."""
+"""Learned scores: hand-made accounts with a known answer, and held-out months."""
 
 from __future__ import annotations
 
-import math
-import re
+from sluice.plans.billing_models import (
+    consumption_anomaly_scores,
+    new_reading_scores,
+    overdue_next_period,
+    overdue_risk_evaluation,
+    overdue_risk_scores,
+)
 
-from sluice.plans.billing_models import consumption_anomaly_scores, overdue_risk_evaluation
-from sluice.queries import billing as q
+COLUMNS = "account_id string, billing_period string, service_zone string, consumption_value_m3 double, payment_status_clean string, amount_billed string"
 
 
-def _lower_quantile(xs, p):
-    xs = sorted(xs)
-    return xs[max(1, math.ceil(p * len(xs))) - 1]
+def _bills(spark, readings, account="A", status="PAID"):
+    return spark.createDataFrame([(account, p, "East", v, status, "5") for p, v in readings], COLUMNS)
 
 
-def test_anomaly_scores_match_brute_force(spark, sf001):
-    tx = q.billing_transaction(spark, sf001)
-    rows = [r for r in tx.collect() if r.consumption_value_m3 is not None
-            and r.billing_period and re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", r.billing_period)]
-    by_account = {}
-    for r in rows:
-        by_account.setdefault(r.account_id, []).append((r.billing_period, r.consumption_value_m3))
-    got = {r.account_id: r for r in consumption_anomaly_scores(tx).collect()}
-    assert set(got) == set(by_account)
-    for acc, readings in by_account.items():
-        newest = max(p for p, _ in readings)
-        current = [v for p, v in readings if p == newest][0]
-        history = [v for p, v in readings if p < newest]
-        r = got[acc]
-        assert r.billing_period == newest and r.consumption_value_m3 == current
-        assert r.history_readings == len(history)
-        if not history:
-            assert r.robust_z is None
-            continue
-        med = _lower_quantile(history, 0.5)
-        mad = _lower_quantile([abs(v - med) for v in history], 0.5)
-        assert math.isclose(r.baseline_median, med, rel_tol=1e-9, abs_tol=1e-12)
-        assert math.isclose(r.baseline_mad, mad, rel_tol=1e-9, abs_tol=1e-9)
-        if len(history) >= 3 and mad > 0:
-            z = (current - med) / (1.4826 * mad)
-            assert math.isclose(r.robust_z, z, rel_tol=1e-6, abs_tol=1e-9)
-            assert r.is_anomaly == (current < 0 or abs(z) > 3.5)
-        else:
-            assert r.robust_z is None and r.is_anomaly == (current < 0)
+def test_steady_account_has_one_anomaly(spark):
+    bills = _bills(spark, [(f"2023-{m:02d}", 10.0) for m in range(1, 12)] + [("2023-12", 50000.0), ("odd text", None)])
+    for score in (consumption_anomaly_scores, new_reading_scores):
+        rows = score(bills).collect()
+        assert len(rows) == 12
+        assert [r.consumption_value_m3 for r in rows if r.is_anomaly] == [50000.0]
 
 
-def test_overdue_risk_is_a_probability_per_account(spark, sf001):
-    scores = q.overdue_risk_model(spark, sf001)
-    rows = scores.collect()
-    assert len(rows) == len({r.account_id for r in rows})
-    assert all(0.0 <= r.overdue_risk <= 1.0 for r in rows)
+def test_new_readings_are_scored_by_earlier_months_only(spark):
+    bills = _bills(spark, [("202301", 1.0), ("2023-02", 3.0), ("2023-03", 2.0), ("2023-04", -4.0), ("2023", 9.0)])
+    rows = {r.month: r for r in new_reading_scores(bills).collect()}
+    assert sorted(rows) == ["2023-01", "2023-02", "2023-03", "2023-04"]
+    assert [rows[m].baseline_median for m in sorted(rows)] == [None, 1.0, 2.0, 2.0]
+    assert rows["2023-03"].robust_z is None and rows["2023-03"].history_readings == 2
+    assert abs(rows["2023-04"].robust_z - -6 / 1.4826) < 1e-9 and rows["2023-04"].is_anomaly
+
+
+def test_later_months_do_not_change_features(spark):
+    bills = _bills(spark, [("2023-01", 1.0), ("202302", 1.0)], status="OVERDUE").union(
+        _bills(spark, [("2023-02", 1.0)])).union(_bills(spark, [("2024-05", 1.0)], status="OVERDUE"))
+    rows = sorted(overdue_next_period(bills).collect())
+    assert [tuple(r)[1:8] for r in rows] == [
+        ("2023-01", "2023-02", False, False, 1, 1, 1),  # 2023-02 counts, not 202302
+        ("2023-02", "2024-05", True, True, 2, 1, 0),
+        ("2024-05", None, None, None, 3, 2, 1),
+    ]
+    early = sorted(overdue_next_period(bills.where("billing_period < '2024'")).collect())
+    features = ["month", "billed_months", "overdue_months", "overdue_streak", "mean_billed"]
+    assert [[r[c] for c in features] for r in early] == [[r[c] for c in features] for r in rows[:2]]
 
 
-def test_overdue_risk_on_held_out_months(spark, sf001):
-    """Scores learned before the holdout month are no worse than the constant
-    training rate on each account's next month (the data hold little
-    per-account signal, so the shrinkage keeps the scores near that rate)."""
-    tx = q.billing_transaction(spark, sf001)
-    for holdout in ("2024-01", "2024-07"):
-        r = overdue_risk_evaluation(tx, holdout).collect()[0]
-        assert r.accounts > 100
-        assert r.model_brier <= r.constant_brier * 1.01
+def test_overdue_risk_learns_from_payment_habits(spark):
+    months = [(f"{y}-{m:02d}", 1.0) for y in (2022, 2023, 2024) for m in range(1, 13)]
+    bills = None
+    for i in range(12):
+        part = _bills(spark, months, f"A{i}", "OVERDUE" if i % 3 == 0 else "PAID")
+        bills = part if bills is None else bills.union(part)
+    r = overdue_risk_evaluation(bills, "2024-01").first()
+    assert r.accounts == 12
+    assert r.constant_brier > 0.2 and r.model_brier < r.constant_brier / 4
+
+
+def test_overdue_risk_is_a_probability_for_any_month(spark):
+    bills = _bills(spark, [("0001-01", 1.0), ("202401", 1.0), ("9999-12", 1.0)], status="OVERDUE").union(_bills(spark, [("202402", 1.0)], "B"))
+    rows = overdue_risk_scores(bills).collect()
+    assert {r.account_id for r in rows} == {"A", "B"}
+    assert all(0.0 <= r.overdue_risk <= 1.0 for r in rows)

@@ -1,15 +1,16 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-Terms are the words that labelled toxic examples use and clean ones hardly do.
-An inverted index over the examples keeps, for each term and block of examples,
-the greatest weight; the sum of a text's weights times these bounds every score
-in the block, so a search stops when no block can reach the neighbours found.
+Terms are all words that labelled toxic examples use more often than clean ones,
+beyond chance. Each weighs by TF-IDF and by how well it tells the two apart, so a
+language with few examples has its terms too, and strong terms outweigh weak ones.
+An inverted index
+over the examples gives a text's cosine with all of them.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, OrderedDict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -20,64 +21,52 @@ from sluice.llm.fingerprints import DIGITS, fingerprint
 from sluice.session import stored
 
 _WORD = re.compile(r"[^\W\d_]+")
-_APART = 10  # times as frequent in toxic examples as in clean ones
 _PRIOR = 0.2  # votes for the average
-_BLOCK = 64
-_REMEMBERED = 50_000
+_CHANCE = 6.63  # chi-squared that one word in a hundred reaches by chance
 
 
 class ExampleIndex:
-    """Labelled examples as postings by term, in blocks with the greatest weight of each.
+    """Labelled examples as postings by term.
 
-    ``counts`` has one row for each example and one column for each term.
+    ``counts`` has, for each example, its terms and how often each occurs;
+    ``factors`` has what a term's frequency is multiplied by.
     """
 
-    def __init__(self, ids: list, toxic: np.ndarray, counts: np.ndarray, idf: np.ndarray):
-        weights = self._weights(counts, idf)
-        used = weights.any(axis=1)
-        self.unseen = (float(toxic[~used].sum()) + _PRIOR * toxic.mean()) / (float((~used).sum()) + _PRIOR) if len(toxic) else 0.0
+    def __init__(self, ids: list, toxic: np.ndarray, counts: list[tuple], factors: np.ndarray):
+        sizes = np.array([len(terms) for terms, _ in counts], int)
+        used = sizes > 0
         self.prior = float(toxic.mean()) if len(toxic) else 0.0
-        order = np.flatnonzero(used)
-        order = order[np.argsort(weights[order].argmax(axis=1), kind="stable")] if len(order) else order
-        self.ids, self.toxic, self.idf = [ids[i] for i in order], toxic[order].astype(float), idf
-        weights = weights[order]
-        edges = np.arange(0, len(order), _BLOCK)
-        self.most = np.maximum.reduceat(weights, edges, axis=0).T if len(edges) else np.zeros((len(idf), 0))
-        self.postings = [(rows := np.flatnonzero(w), w[rows], np.searchsorted(rows, np.r_[edges, len(order)])) for w in weights.T]
+        self.unseen = (float(toxic[~used].sum()) + _PRIOR * self.prior) / (float((~used).sum()) + _PRIOR)
+        self.ids, self.toxic, self.factors = [ids[i] for i in np.flatnonzero(used)], toxic[used].astype(float), factors
+        rows = np.repeat(np.arange(len(self.ids), dtype=np.int32), sizes[used])
+        terms = np.concatenate([np.empty(0, int), *(t for t, _ in counts)]).astype(int)
+        weights = np.concatenate([np.empty(0), *(self._weights(np.asarray(c), factors[np.asarray(t, int)]) for t, c in counts)])
+        order = np.argsort(terms, kind="stable")
+        self.rows, self.posted = rows[order], weights[order]
+        self.starts = np.searchsorted(terms[order], np.arange(len(factors) + 1)).tolist()
 
     @staticmethod
-    def _weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-        weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * idf
-        norm = np.sqrt((weights * weights).sum(axis=-1, keepdims=True))
-        return weights / np.where(norm > 0, norm, 1)
+    def _weights(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        weights = (1 + np.log(counts)) * factors
+        return weights / np.sqrt(weights @ weights) if len(weights) else weights
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples that share a term; ties go to the earlier place."""
-        weights = self._weights(counts, self.idf[terms])
-        bounds = weights @ self.most[terms]
-        places, cosines, least = np.empty(0, int), np.empty(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or bounds[block] < least - 1e-9:
-                break
-            scores = np.zeros(_BLOCK)
-            for t, w in zip(terms, weights):
-                rows, posted, at = self.postings[t]
-                part = slice(at[block], at[block + 1])
-                scores[rows[part] - block * _BLOCK] += w * posted[part]
-            hit = np.flatnonzero(scores > 0)
-            places, cosines = np.r_[places, hit + block * _BLOCK], np.r_[cosines, scores[hit]]
-            best = np.lexsort((places, -cosines.round(9)))[:k]
-            places, cosines = places[best], cosines[best]
-            least = cosines[-1] if len(cosines) == k else 0.0
-        return places, cosines
-
-    def score(self, terms: tuple[int, ...], counts: tuple[int, ...], k: int) -> tuple[float, list]:
+        weights = self._weights(counts, self.factors[terms])
+        parts = [slice(self.starts[t], self.starts[t + 1]) for t in terms.tolist()]
+        rows = np.concatenate([self.rows[p] for p in parts])
+        shares = np.concatenate([self.posted[p] for p in parts]) * np.repeat(weights, [p.stop - p.start for p in parts])
+        scores = np.bincount(rows, shares, len(self.ids)).round(9)
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+        places = np.flatnonzero((scores >= least) & (scores > 0))
+        places = places[np.argsort(-scores[places], kind="stable")][:k]
+        return places, scores[places]
+
+    def score(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, list]:
         """Share of toxic votes, each weighted by cosine, with a fifth of a vote for the average; and the voters."""
-        if not terms:
-            return self.unseen, []
-        places, cosines = self.nearest(np.array(terms), np.array(counts), k)
-        if not len(places):
+        if not len(terms):
             return self.unseen, []
+        places, cosines = self.nearest(terms, counts, k)
         share = (cosines @ self.toxic[places] + _PRIOR * self.prior) / (cosines.sum() + _PRIOR)
         return float(min(1.0, share)), [self.ids[i] for i in places]
 
@@ -86,9 +75,10 @@ def _words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def _term_counts(text: str | None, terms: dict[str, int]) -> tuple[tuple[int, ...], tuple[int, ...]]:
-    found = Counter(map(terms.__getitem__, filter(terms.__contains__, _words(text))))
-    return tuple(sorted(found)), tuple(found[t] for t in sorted(found))
+def _term_counts(text: str | None, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    found = Counter(map(terms.get, _words(text)))
+    found.pop(None, None)
+    return np.fromiter(found.keys(), np.int32, len(found)), np.fromiter(found.values(), np.int32, len(found))
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str, most: int) -> DataFrame:
@@ -104,12 +94,12 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, id: str, text: str, la
     return stored(examples.withColumn("alike", alike), "examples").dropDuplicates(["alike", "toxic"]).drop("alike")
 
 
-def toxic_terms(examples: DataFrame, most: int) -> list[str]:
-    """The ``most`` terms that tell toxic examples best, by the chi-squared statistic.
+def toxic_terms(examples: DataFrame) -> tuple[dict[str, int], np.ndarray]:
+    """Numbered terms that toxic examples use more often than clean ones, and the weight of each.
 
-    A term counts once for each example. It must be significant (10.8: one in a
-    thousand by chance), ten times as frequent in toxic examples as in clean ones,
-    and occur in three toxic examples and 2 % of them.
+    A term counts once for each example, and its chi-squared statistic must be
+    significant. That is its weight, times 1 - 1/a where ``a`` toxic examples use
+    it: what only one of them uses has nothing to confirm it.
     """
 
     def words(texts: pa.Array) -> pa.Array:
@@ -117,14 +107,14 @@ def toxic_terms(examples: DataFrame, most: int) -> list[str]:
 
     toxic, total = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not toxic or toxic == total:
-        return []
+        return {}, np.empty(0)
     used = examples.select("toxic", F.explode(F.arrow_udf(words, "array<string>")("text")).alias("term"))
     a, n, clean = F.col("a").cast("double"), F.col("n").cast("double"), total - toxic
     apart = a * (clean - (n - a)) - (n - a) * (toxic - a)
     chi = F.when((apart > 0) & (n < total), apart * apart * total / (n * (total - n) * toxic * clean))
     found = used.groupBy("term").agg(F.sum("toxic").alias("a"), F.count("*").alias("n")).withColumn("chi", chi)
-    best = found.where((a * clean > _APART * toxic * (n - a)) & (F.col("chi") > 10.8) & (F.col("a") >= max(3, 0.02 * toxic))).orderBy(F.desc("chi"), "term").limit(most)
-    return [row["term"] for row in best.collect()]
+    table = found.where((F.col("chi") > _CHANCE) & (a > 1)).select("term", (F.col("chi") * (1 - 1 / a)).alias("weight")).orderBy("term").toArrow()
+    return {term: i for i, term in enumerate(table["term"].to_pylist())}, table["weight"].to_numpy()
 
 
 def with_toxicity(
@@ -134,52 +124,47 @@ def with_toxicity(
     text: str = "text",
     label: str = "toxic",
     examples: int = 8192,
-    terms: int = 256,
     neighbours: int = 15,
 ) -> DataFrame:
     """``docs`` with a struct ``toxicity`` (score, evidence).
 
     ``labels`` marks some documents as toxic (1) or clean (0). The classifier is
-    fitted on at most ``examples`` of them and ``terms`` words; how rare a term
-    is comes from all of ``docs``. ``score`` (0 to 1) is the toxic share of the
-    nearest examples' votes and ``evidence`` their ids, nearest first. A text
-    without any term, as null and empty ones, scores as examples without terms
-    do. Without labels of both kinds every text has the same score.
+    fitted on at most ``examples`` of them; how rare a term is comes from all of
+    ``docs``. ``score`` (0 to 1) is the toxic share of the nearest examples'
+    votes and ``evidence`` their ids, nearest first. A text without any term, as
+    null and empty ones, scores as examples without terms do. Without labels of
+    both kinds every text has the same score.
     """
     spark = docs.sparkSession
     known = labelled_examples(docs, labels, id, text, label, examples)
-    words = {w: i for i, w in enumerate(toxic_terms(known, terms))}
+    terms, weights = toxic_terms(known)
+    words = spark.sparkContext.broadcast(terms)
 
-    def used(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_term_counts(t.as_py(), words)[0]) for t in texts], pa.list_(pa.int32()))
+    def used(batches):
+        total = np.zeros(len(words.value), np.int64)
+        for batch in batches:
+            for t in batch.column(0):
+                total[_term_counts(t.as_py(), words.value)[0]] += 1
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], ["term", "n"])
 
     def counted(batches):
         for batch in batches:
-            found = [_term_counts(t.as_py(), words) for t in batch.column(2)]
-            columns = [batch.column(0), batch.column(1), *(pa.array([list(f[i]) for f in found], pa.list_(pa.int32())) for i in (0, 1))]
+            found = [_term_counts(t.as_py(), words.value) for t in batch.column(2)]
+            columns = [batch.column(0), batch.column(1), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "terms", "counts"])
 
-    frequency = docs.select(F.explode(F.arrow_udf(used, "array<int>")(text)).alias("term")).groupBy("term").count().collect() if words else []
-    idf = np.full(len(words), np.log(1 + docs.count()) + 1)
-    for row in frequency:
-        idf[row["term"]] -= np.log(1 + row["count"])
+    factors = np.full(len(terms), np.log(1 + docs.count()) + 1)
+    if terms:
+        frequency = docs.select(text).mapInArrow(used, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+        factors[frequency["term"].to_numpy()] -= np.log(1 + frequency["n"].to_numpy())
     schema = f"id {dict(known.dtypes)['id']}, toxic int, terms array<int>, counts array<int>"
-    rows = known.select("id", F.col("toxic").cast("int"), "text").mapInArrow(counted, schema).orderBy("id").collect()
-    counts = np.zeros((len(rows), len(words)))
-    for i, row in enumerate(rows):
-        counts[i, row["terms"]] = row["counts"]
-    index = spark.sparkContext.broadcast(ExampleIndex([r["id"] for r in rows], np.array([r["toxic"] for r in rows]), counts, idf))
-    seen: OrderedDict = OrderedDict()  # texts with the same few terms are common
+    rows = known.select("id", F.col("toxic").cast("int"), "text").mapInArrow(counted, schema).orderBy("id").toArrow()
+    lists = [[x.values.to_numpy() for x in rows[c]] for c in ("terms", "counts")]
+    index = spark.sparkContext.broadcast(ExampleIndex(rows["id"].to_pylist(), rows["toxic"].to_numpy(), list(zip(*lists)), factors * weights))
 
     def scored(texts: pa.Array) -> pa.Array:
-        out = []
-        for t in texts:
-            key = _term_counts(t.as_py(), words)
-            if key not in seen:
-                seen[key] = index.value.score(*key, neighbours)
-                if len(seen) > _REMEMBERED:
-                    seen.popitem(last=False)
-            out.append(seen[key])
+        out = [index.value.score(*_term_counts(t.as_py(), words.value), neighbours) for t in texts]
         ids = pa.array([e for _, e in out], pa.list_(pa.from_numpy_dtype(np.int64) if id_is_long else pa.string()))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in out], pa.float64()), ids], ["score", "evidence"])
 

@@ -9,7 +9,7 @@ def test_nearest_examples_match_all_cosines():
     rng = np.random.default_rng(6)
     counts = rng.poisson(0.15, (700, 30))
     idf, toxic = rng.uniform(1, 5, 30), rng.integers(0, 2, 700)
-    index = ExampleIndex(list(range(700)), toxic, counts, idf)
+    index = ExampleIndex(list(range(700)), toxic, [(np.flatnonzero(c), c[c > 0]) for c in counts], idf)
     weigh = lambda c: np.where(c > 0, 1 + np.log(np.maximum(c, 1)), 0) * idf
     rows = np.array([weigh(c) for c in counts[index.ids]])
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
@@ -34,6 +34,14 @@ def test_held_out_documents_are_told_apart(spark, sf01):
     assert abs(rows.score.mean() - rows.toxic.mean()) < 0.05
 
 
+def test_toxic_texts_are_found_in_every_language(spark, sf01):
+    scored = document_toxicity(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").where("held_out")
+    rates = scored.join(spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang"), "doc_id").groupBy("lang", "toxic").agg(F.avg("predicted").alias("rate")).collect()
+    assert len(rates) == 8
+    for r in rates:
+        assert r.rate > 0.65 if r.toxic else r.rate < 0.05, r
+
+
 def test_odd_rows_and_missing_labels(spark):
     # Made-up texts: "grr" marks the toxic ones.
     docs = spark.range(60).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.when(F.col("id") % 3 == 0, "grr"), F.lit("word"), F.sha2(F.col("id").cast("string"), 256)).alias("text"), F.lit(1).alias("score"))

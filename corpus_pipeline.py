@@ -2,7 +2,8 @@
 
 ``run`` takes the session and the folder of tables. Every stage takes the
 documents that the stage before it kept and returns them with the same columns;
-the last one adds the pieces that a model trains on.
+the mix adds the number of each copy, and the last stage the pieces that a model
+trains on, which differ between copies.
 """
 
 from __future__ import annotations
@@ -32,13 +33,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or sampled so that sources weigh 5, 2, 1 in turn, up to three times each."""
-    return mixture(docs, weights=(5, 2, 1), most=3)
+    return mixture(docs, weights=(5, 2, 1), most=3, copy="copy")
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their SentencePiece ids, split with a tenth of the merges skipped."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.withColumn("piece_ids", encoded(spark, F.col("text"), model, dropout=0.1, seed=1))
+    return docs.withColumn("piece_ids", encoded(spark, F.col("text"), model, dropout=0.1, seed=1, copy="copy"))
 
 
 STAGES = [

@@ -67,7 +67,11 @@ def mixed(
     )
 
 
-def mixture(docs: DataFrame, weights: Sequence[float], **options) -> DataFrame:
-    """The mix itself: every document as often as :func:`mixed` takes it, with its own columns."""
+def mixture(docs: DataFrame, weights: Sequence[float], copy: str | None = None, **options) -> DataFrame:
+    """The mix itself: every document as often as :func:`mixed` takes it, with its own columns.
+
+    ``copy`` names a column to add that numbers the copies of a document from 1.
+    """
     taken = mixed(docs, weights, **options).where("mix.copies > 0")
-    return taken.withColumn("mix", F.explode(F.sequence(F.lit(1), "mix.copies"))).select(docs.columns)
+    repeated = taken.withColumn("mix", F.explode(F.sequence(F.lit(1), "mix.copies")))
+    return repeated.select(*docs.columns, *([F.col("mix").alias(copy)] if copy else []))

@@ -1,5 +1,9 @@
 import os
+import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -46,3 +50,17 @@ def test_both_agendas_give_the_same_pieces(model, sf001):
     texts = pq.read_table(f"{sf001}/documents.parquet")["text"].to_pylist()[:50]
     for key, text in enumerate(ODD[1:-3] + texts):
         assert codec._split(text[:300], key) == codec._split_long(text[:300], key)
+        often = random.Random(key).getrandbits(900)
+        assert codec._split(text[:300], often) == codec._split_long(text[:300], often)
+
+
+def test_a_word_splits_anew_wherever_it_occurs(model):
+    with open(model, "rb") as f:
+        model = f.read()
+    codec, text = PieceCodec(model, dropout=0.1, seed=1), "international " * 2000
+    ids = np.frombuffer(codec.encode(text), np.int32).tolist()
+    assert codec.decode(ids) == text
+    words = Counter(re.findall(r"\S+ ", "|".join(codec.surface[i].decode() for i in ids)))
+    assert len(words) > 10
+    assert codec.encode(text) == PieceCodec(model, dropout=0.1, seed=1).encode(text)  # whatever it remembers
+    assert len({codec.encode(text[:140], copy) for copy in range(5)}) == 5

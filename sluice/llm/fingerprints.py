@@ -2,7 +2,7 @@
 
 A text is a bag of terms: its runs of five words, each weighted by how often it
 occurs. For every sample, each term draws a gamma-distributed rate and offset
-from a hash of itself, and the term that minimises the sampling formula wins.
+from its whole hash, and the term that minimises the sampling formula wins.
 Two texts agree on a sample with a probability equal to the generalised Jaccard
 similarity of their bags (sum of the lesser weights over sum of the greater).
 """
@@ -20,29 +20,19 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 WORDS = 5
 DIGITS = 4  # hexadecimal digits of a sample
-_DRAWS = 1 << 16
+_PLACES = 1 << 16
 _BLOCK = 1 << 20  # bytes, and so about as many words as fit the processor's cache
 
 
 @cache
 def _tables() -> dict[str, np.ndarray]:
-    """Seeded constants: byte codes and powers for hashing, multipliers and gamma draws."""
+    """Seeded constants: byte codes, powers and multipliers for hashing."""
     rng = np.random.RandomState(20240229)
     odd = lambda n: rng.randint(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     space = np.zeros(256, bool)
     space[[9, 10, 11, 12, 13, 32]] = True
-    u = 1 - rng.random_sample((5, _DRAWS))
-    draws = {"rate": -np.log(u[0] * u[1]), "log_c": np.log(-np.log(u[2] * u[3])), "shift": 1 - u[4]}
     codes = np.where(space, np.uint64(0), odd(256))
-    first = _rank(draws["log_c"] - draws["rate"] * (1 - draws["shift"]))
-    return {"space": space, "codes": codes, "powers": odd(_DRAWS), "shingle": odd(WORDS), "samples": odd(SAMPLES), "first": first} | draws
-
-
-def _rank(x: np.ndarray) -> np.ndarray:
-    """Floats as integers of the same order, in the upper half of 64 bits."""
-    bits = x.astype(np.float32).view(np.uint32)
-    flipped = np.where(bits >> 31 == 1, ~bits, bits | np.uint32(1 << 31))
-    return flipped.astype(np.uint64) << np.uint64(32)
+    return {"space": space, "codes": codes, "powers": odd(_PLACES), "shingle": odd(WORDS), "samples": odd(SAMPLES)}
 
 
 def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +53,7 @@ def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         if len(starts := np.flatnonzero(begins)):
             first = starts[0]
             inside = np.arange(first, len(block)) - np.repeat(starts, np.diff(starts, append=len(block)))
-            coded = t["codes"][block[first:]] * t["powers"][inside & (_DRAWS - 1)]
+            coded = t["codes"][block[first:]] * t["powers"][inside & (_PLACES - 1)]
             hashes.append(np.add.reduceat(coded, starts - first))
             positions.append(starts + at)
         at = to
@@ -88,6 +78,26 @@ def _terms(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return _mix(np.where(short, words, runs)[keep]), text[keep]
 
 
+def _weighed(drawn: np.ndarray, log_weight: np.ndarray) -> np.ndarray:
+    """Keys of terms that occur more than once, from their keys at weight one.
+
+    The formula takes a rate r and a number c, both gamma-distributed, and a
+    uniform shift b. At weight one it gives c * exp(-r * (1 - b)), which is
+    exponentially distributed, so the hash itself ranks such terms. Here that
+    value is the first part of c. Its second part and that of r are drawn
+    anew; sums and shares of such parts have just the distributions asked for.
+    """
+    exponential = lambda x: -np.log1p(-((x >> np.uint64(11)) + 0.5) * 2.0**-53)
+    least = exponential(drawn)
+    log_c = np.log(least + exponential(_mix(drawn)))
+    early, late = log_c - np.log(least), exponential(_mix(~drawn))  # r * (1 - b) and r * b
+    step = np.floor((log_weight + late) / (early + late))
+    value = -np.expm1(-np.exp(log_c + late - (early + late) * (step + 1)))
+    rank = (np.minimum(value, 1 - 2.0**-53) * 2.0**64).astype(np.uint64)
+    name = _mix(drawn + step.astype(np.uint64))
+    return np.where(step > 0, (rank & ~np.uint64(0xFFFF)) | (name & np.uint64(0xFFFF)), drawn)
+
+
 def _samples(terms: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """The winning term's digits for each of ``n`` texts and each sample; 0 where a text has no term."""
     t, out = _tables(), np.zeros((n, SAMPLES), ">u2")
@@ -103,14 +113,9 @@ def _samples(terms: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     heavy = np.flatnonzero(weight > 1)
     log_weight = np.log(weight[heavy])
     for k, factor in enumerate(t["samples"]):
-        drawn = terms * factor
-        key = t["first"][drawn >> np.uint64(48)] | ((drawn >> np.uint64(16)) & np.uint64(0xFFFFFFFF))
+        key = terms * factor
         if len(heavy):
-            d = drawn[heavy] >> np.uint64(48)
-            step = np.floor(log_weight / t["rate"][d] + t["shift"][d])
-            rank = _rank(t["log_c"][d] - t["rate"][d] * (step - t["shift"][d] + 1))
-            name = (drawn[heavy] >> np.uint64(16)) + step.astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B1)
-            key[heavy] = rank | (name & np.uint64(0xFFFFFFFF))
+            key[heavy] = _weighed(key[heavy], log_weight)
         out[text[starts], k] = np.maximum(np.minimum.reduceat(key, starts) & np.uint64(0xFFFF), 1)
     return out
 

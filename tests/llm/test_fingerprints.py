@@ -33,6 +33,16 @@ def test_likeness_estimates_the_generalised_jaccard_similarity(spark):
     assert max(map(abs, errors)) < 0.3
 
 
+def test_repeated_phrases_do_not_win_too_often_in_long_texts(spark):
+    pairs = []
+    for n in range(8):
+        phrase = " ".join(f"p{n}x{i}" for i in range(10))
+        rest = lambda side: " ".join(f"{side}{n}x{i}" for i in range(250_000))
+        pairs.append((f"{phrase} " * 5000 + rest("a"), f"{phrase} " * 5000 + rest("b")))
+    rows = spark.createDataFrame(pairs, "a string, b string").select(fingerprint("a").alias("a"), fingerprint("b").alias("b")).select(likeness("a", "b").alias("near")).collect()
+    assert abs(sum(r.near for r in rows) / 8 - 50_000 / 550_000) < 0.04
+
+
 def test_odd_texts_and_equal_texts(spark):
     docs = spark.createDataFrame([(x,) for x in ODD * 2], "text string").repartition(3)
     rows = docs.select("text", fingerprint("text").alias("f")).collect()

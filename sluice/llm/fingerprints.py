@@ -13,69 +13,20 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sluice.llm.hashing import BLOCK, mix, run_hashes, text_bytes, word_hashes
+
 SAMPLES = 64
 WORDS = 5
 DIGITS = 4  # hexadecimal digits of a sample
-_PLACES = 1 << 16
-_BLOCK = 1 << 20  # bytes, and so about as many words as fit the processor's cache
 
 
 @cache
-def _tables() -> dict[str, np.ndarray]:
-    """Seeded constants: byte codes, powers and multipliers for hashing."""
-    rng = np.random.RandomState(20240229)
-    odd = lambda n: rng.randint(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    space = np.zeros(256, bool)
-    space[[9, 10, 11, 12, 13, 32]] = True
-    codes = np.where(space, np.uint64(0), odd(256))
-    return {"space": space, "codes": codes, "powers": odd(_PLACES), "shingle": odd(WORDS), "samples": odd(SAMPLES)}
-
-
-def _word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and position of every word of adjacent texts, read in blocks that end at white space."""
-    t = _tables()
-    hashes, positions, at, end = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], int(offsets[0]), int(offsets[-1])
-    while at < end:
-        to = min(at + _BLOCK, end)
-        while to < end and not t["space"][data[to]]:
-            gap = np.flatnonzero(t["space"][data[to : to + 4096]])
-            to = to + int(gap[0]) if len(gap) else min(to + 4096, end)
-        block = data[at:to]
-        blank = t["space"][block]
-        begins = ~blank
-        begins[1:] &= blank[:-1]
-        texts = offsets[(offsets >= at) & (offsets < to)] - at
-        begins[texts] = ~blank[texts]
-        if len(starts := np.flatnonzero(begins)):
-            first = starts[0]
-            inside = np.arange(first, len(block)) - np.repeat(starts, np.diff(starts, append=len(block)))
-            coded = t["codes"][block[first:]] * t["powers"][inside & (_PLACES - 1)]
-            hashes.append(np.add.reduceat(coded, starts - first))
-            positions.append(starts + at)
-        at = to
-    return np.concatenate(hashes), np.concatenate(positions)
-
-
-def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _terms(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Terms of adjacent texts, and the text of each: word runs, or words where a text is shorter than a run."""
-    text = np.repeat(np.arange(len(counts)), counts)
-    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))
-    runs = np.zeros(len(words), np.uint64)
-    for k, factor in enumerate(_tables()["shingle"]):
-        runs[: len(words) - k] += words[k:] * factor
-    short = counts[text] < WORDS
-    keep = short | (left >= WORDS)
-    return _mix(np.where(short, words, runs)[keep]), text[keep]
+def _multipliers() -> np.ndarray:
+    """One odd number for each sample, which ranks the terms anew."""
+    return np.random.RandomState(20240301).randint(0, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _weighed(drawn: np.ndarray, log_weight: np.ndarray) -> np.ndarray:
@@ -89,18 +40,18 @@ def _weighed(drawn: np.ndarray, log_weight: np.ndarray) -> np.ndarray:
     """
     exponential = lambda x: -np.log1p(-((x >> np.uint64(11)) + 0.5) * 2.0**-53)
     least = exponential(drawn)
-    log_c = np.log(least + exponential(_mix(drawn)))
-    early, late = log_c - np.log(least), exponential(_mix(~drawn))  # r * (1 - b) and r * b
+    log_c = np.log(least + exponential(mix(drawn)))
+    early, late = log_c - np.log(least), exponential(mix(~drawn))  # r * (1 - b) and r * b
     step = np.floor((log_weight + late) / (early + late))
     value = -np.expm1(-np.exp(log_c + late - (early + late) * (step + 1)))
     rank = (np.minimum(value, 1 - 2.0**-53) * 2.0**64).astype(np.uint64)
-    name = _mix(drawn + step.astype(np.uint64))
+    name = mix(drawn + step.astype(np.uint64))
     return np.where(step > 0, (rank & ~np.uint64(0xFFFF)) | (name & np.uint64(0xFFFF)), drawn)
 
 
 def _samples(terms: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """The winning term's digits for each of ``n`` texts and each sample; 0 where a text has no term."""
-    t, out = _tables(), np.zeros((n, SAMPLES), ">u2")
+    out = np.zeros((n, SAMPLES), ">u2")
     if not len(terms):
         return out
     order = np.argsort(terms, kind="stable")
@@ -112,7 +63,7 @@ def _samples(terms: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     starts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
     heavy = np.flatnonzero(weight > 1)
     log_weight = np.log(weight[heavy])
-    for k, factor in enumerate(t["samples"]):
+    for k, factor in enumerate(_multipliers()):
         key = terms * factor
         if len(heavy):
             key[heavy] = _weighed(key[heavy], log_weight)
@@ -121,16 +72,11 @@ def _samples(terms: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
 
 
 def _fingerprints(texts: pa.Array) -> pa.Array:
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, np.uint8) if data and data.size else np.empty(0, np.uint8)
-    hashes, positions = _word_hashes(data, offsets)
-    ends = np.searchsorted(positions, offsets)
+    hashes, ends = word_hashes(*text_bytes(texts))
     out, at = [], 0
     while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + _BLOCK // 8)) - 1)
-        terms, text = _terms(hashes[ends[at] : ends[to]], np.diff(ends[at : to + 1]))
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK // 8)) - 1)
+        terms, text = run_hashes(hashes[ends[at] : ends[to]], np.diff(ends[at : to + 1]), WORDS, whole=False)
         out += [row.tobytes().hex() for row in _samples(terms, text, to - at)]
         at = to
     return pa.array(out, pa.string())

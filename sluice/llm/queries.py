@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import chat, mixing, pieces, sharding, simhash, tokens, topk, toxicity, warc
+from sluice.llm import chat, divergence, jaccard, mixing, pieces, sharding, simhash, tokens, topk, toxicity, warc
 
 
 def _text() -> Column:
@@ -99,3 +99,13 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = docs.select("doc_id", "text", pieces.encoded(spark, "text", model, dropout=0.1, seed=1).alias("piece_ids"))
     lossless = pieces.decoded(spark, "piece_ids", model).eqNullSafe(F.col("text"))
     return split.select("doc_id", "piece_ids", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), lossless.alias("lossless"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share 85 % of their runs of four words, directly or through others."""
+    return jaccard.jaccard_groups(_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source departs from the others of its language, and the 200 terms that mark it most."""
+    return divergence.source_divergence(_table(spark, tables_dir, "documents"), least_docs=3, most=200)

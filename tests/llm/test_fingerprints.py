@@ -59,3 +59,12 @@ def test_order_and_batch_do_not_matter(spark, sf001):
     one = docs.select("doc_id", fingerprint("text").alias("f"))
     other = docs.repartition(7, F.xxhash64("doc_id")).select("doc_id", fingerprint("text").alias("f"))
     assert one.exceptAll(other).count() == 0
+
+
+def test_texts_of_any_few_words_before_a_long_one(spark):
+    long = "w1 w2 w3 " * 70_000
+    for n in range(7):
+        short = " ".join("abcdef"[:n])
+        alone = spark.createDataFrame([(short,)], "text string").select(fingerprint("text")).first()[0]
+        both = spark.createDataFrame([(short,), (long,)], "text string").coalesce(1).select(fingerprint("text")).collect()
+        assert both[0][0] == alone and (alone == "0" * 256) == (n == 0)

@@ -266,3 +266,24 @@ def invoice_page_lines(pages: DataFrame) -> DataFrame:
         of("line", "line_no", "long").alias("line_no"), of("line", "description").alias("description"),
         *[of("line", c, "double").alias(c) for c in ("qty", "unit_cost")], of("line", "tax_code").alias("tax_code"), "corrupt_text",
     )
+
+
+def invoice_field_values(pages: DataFrame, name: str) -> DataFrame:
+    """What a field of the invoices holds, whatever type its values have from page to page.
+
+    One row per invoice with its place in the page (from 1), the value's type
+    ('null', 'number', 'text', 'object', 'list' or 'boolean') and the value itself as
+    a number, as text or as a variant object; null under the other types.
+    """
+    invoices = pages.select(
+        "_source_file", "_ingest_ts", F.posexplode("data").alias("place", "invoice")
+    ).select("_source_file", "_ingest_ts", (F.col("place") + 1).cast("long").alias("invoice_pos"), "invoice.invoice_id", F.to_variant_object(F.struct(F.col("invoice")[name].alias("value"))).alias("held"))
+    kind = F.regexp_extract(F.schema_of_variant(F.try_variant_get("held", "$.value", "variant")), "^[A-Z]+", 0)
+    names = {"STRING": "text", "OBJECT": "object", "ARRAY": "list", "BOOLEAN": "boolean", "BIGINT": "number", "DOUBLE": "number", "DECIMAL": "number", "FLOAT": "number"}
+    types = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    typed = invoices.withColumn("type", F.coalesce(F.try_element_at(types, kind), F.lit("null")))
+    value = lambda type, read_as: F.when(F.col("type") == type, F.try_variant_get("held", "$.value", read_as))
+    return typed.select(
+        "_source_file", "_ingest_ts", "invoice_pos", "invoice_id", "type",
+        value("number", "double").alias("number"), value("text", "string").alias("text"), value("object", "variant").alias("object"),
+    )

@@ -11,6 +11,10 @@ runs. Each micro-batch of new paths is read as a batch in ``foreachBatch``:
   their own are kept in ``_rescued_data`` rather than dropped.
 * JSON files are read whole (one document per file); types of known fields
   are pinned by schema hints, new fields are adopted, and unreadable text is kept.
+  A new field is stored as a variant, which holds a value of any type, and each
+  batch records the type that its values have. So a field may change its type
+  from batch to batch: the table stays readable, and takes back plain types where
+  all batches agree.
 
 Every batch is written to ``<table>/batch_id=<id>`` with overwrite, so a
 batch replayed after a crash replaces its own output instead of adding to
@@ -19,22 +23,22 @@ it, and the table's schema widens without rewriting earlier batches.
 
 from __future__ import annotations
 
-import csv
-import io
+import functools
 import itertools
 import json
-import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.session import stored
+from sluice.sources.csv_text import CSV_ROWS, Header, read_csv_blocks, record_batch, values_of
 
 SOURCE_FILE = "_source_file"
 INGEST_TS = "_ingest_ts"
@@ -67,7 +71,8 @@ class FileFeed:
     to every row, such as the id of the contractor that sends the files.
     ``schema_hints`` pins the types of known JSON fields. ``columns`` spells the
     names of known CSV columns. The other fields say how the CSV is written;
-    without an ``escape`` character, a quote inside a quoted field is doubled.
+    without an ``escape`` character, a quote inside a quoted field is doubled. One
+    task reads a CSV file of up to ``whole_bytes``.
     """
 
     name: str
@@ -82,6 +87,7 @@ class FileFeed:
     quote: str = '"'
     escape: str | None = None
     encoding: str = "utf-8"
+    whole_bytes: int = 128 << 20
 
 
 def _path_part(uri: str) -> str:
@@ -108,49 +114,22 @@ def relative_name(path: str, root: str | None) -> str:
     return path[pos + len(marker):] if pos >= 0 else path
 
 
-_LONE_RETURN = re.compile("\r(?!\n)")
-_CSV_ROWS = "_path string, _mtime timestamp, line_no long, _names array<string>, _fields map<string,string>, _rescued_data string"
-
-
 def csv_records(feed: FileFeed, encoding: str | None = None) -> Callable:
     """Parser of whole CSV files: the header as record 0 with its names, then
     the data records with values by lower-case name. Records end at a line feed,
     with or without a carriage return; a carriage return alone is text."""
-    names = [f.split()[0] for f in _CSV_ROWS.split(", ")]
-    types = [pa.string(), pa.timestamp("us", "UTC"), pa.int64(), pa.list_(pa.string()), pa.map_(pa.string(), pa.string()), pa.string()]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
         for path, mtime, content in (row for batch in batches for row in zip(*batch.columns)):
-            text = content.as_py().decode(encoding or feed.encoding, "replace").removeprefix("\ufeff")
-            if lone := _LONE_RETURN.search(text):  # the csv module would end a record there
-                lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
-                text = _LONE_RETURN.sub(lone, text)
-            records = csv.reader(io.StringIO(text, newline=""), delimiter=feed.delimiter, quotechar=feed.quote, escapechar=feed.escape, quoting=csv.QUOTE_NOTNULL)
-            records = (r for r in records if r)
-            if lone:
-                records = ([v and v.replace(lone, "\r") for v in r] for r in records)
-            header = [name or "" for name in next(records, [])]
-            keys = [name.lower() for name in header]
-            # A value without a name of its own is kept aside: unnamed, repeated and surplus fields.
-            own = [bool(k) and k not in keys[:i] for i, k in enumerate(keys)]
-            rows = itertools.chain([(0, [n for n, o in zip(header, own) if o], {}, None)], (
-                (line, None, dict(itertools.compress(zip(keys, r), own)), _json_list(v for v, o in itertools.zip_longest(r, own[: len(r)]) if not o))
-                for line, r in enumerate(records, 1)
-            ))
+            records = values_of(content.as_py().decode(encoding or feed.encoding, "replace").removeprefix("\ufeff"), feed)
+            header = Header(next(records, []))
+            rows = itertools.chain([(0, header.names, {}, None)], ((line, None, *header.bound(values)) for line, values in enumerate(records, 1)))
             while part := list(itertools.islice(rows, 10_000)):
-                columns = [[path.as_py()] * len(part), [mtime.as_py()] * len(part), *map(list, zip(*part))]
-                columns[4] = [list(fields.items()) for fields in columns[4]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                yield record_batch(path.as_py(), mtime.as_py(), part)
 
     return parse
 
 
-def _json_list(values: Iterable[str | None]) -> str | None:
-    kept = [v for v in values if v is not None]
-    return json.dumps(kept, ensure_ascii=False, separators=(",", ":")) if kept else None
-
-
 def read_csv_by_header(spark: SparkSession, paths: list[str], feed: FileFeed) -> DataFrame:
     """Rows of headered CSV files with values bound by each file's header.
 
@@ -161,12 +140,20 @@ def read_csv_by_header(spark: SparkSession, paths: list[str], feed: FileFeed) ->
     ``feed.columns`` or else as in the first file. Empty unquoted fields read
     null, and empty lines are no records.
 
-    A task parses a whole file, so headers and line numbers do not depend on how
-    files are dealt to tasks. The records are written once to the shared folder;
-    names and values both come from that copy.
+    A task parses a whole file, and a file of more than ``feed.whole_bytes`` is
+    dealt to many tasks; rows and line numbers are the same. The records are written
+    once to the shared folder; names and values both come from that copy.
     """
-    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "content")
-    rows = stored(files.mapInArrow(csv_records(feed), _CSV_ROWS), "csv")
+    files = spark.read.format("binaryFile").load(paths)
+    # Quotes within blocks of other encodings, or behind an escape character, are not looked for.
+    splittable = feed.escape is None and feed.encoding.lower().replace("-", "") == "utf8"
+    listed = files.select("path", (F.lit(splittable) & (F.col("length") > feed.whole_bytes)).alias("large")).collect()
+    large, whole = ([row["path"] for row in listed if row["large"] == kind] for kind in (True, False))
+    parts = [read_csv_blocks(spark, large, feed)] if large else []
+    if whole:
+        contents = spark.read.format("binaryFile").load(whole).select("path", "modificationTime", "content")
+        parts.append(stored(contents.mapInArrow(csv_records(feed), CSV_ROWS), "csv"))
+    rows = functools.reduce(DataFrame.union, parts)
     headers = rows.where(f"{LINE} = 0").select("_path", F.posexplode("_names").alias("_place", "_name"))
     # One row for each distinct spelling of a column name.
     seen = headers.groupBy("_name").agg(F.min(F.struct("_path", "_place")).alias("_first")).orderBy("_first").collect()
@@ -190,15 +177,64 @@ def merge_schema_hints(inferred: T.DataType, hints: T.DataType | None) -> T.Data
     return T.StructType(known + [f for f in inferred.fields if f.name not in hinted])
 
 
-def read_json_documents(spark: SparkSession, paths: list[str], hints: T.StructType | None = None) -> DataFrame:
+def common_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    """The type that holds values of both types unchanged; a variant where no plain type does."""
+    if a == b:
+        return a
+    if isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
+        return T.DoubleType()
+    if isinstance(a, T.ArrayType) and isinstance(b, T.ArrayType):
+        return T.ArrayType(common_type(a.elementType, b.elementType))
+    if isinstance(a, T.StructType) and isinstance(b, T.StructType):
+        theirs = {f.name: f.dataType for f in b.fields}
+        own = [T.StructField(f.name, common_type(f.dataType, theirs.pop(f.name, f.dataType))) for f in a.fields]
+        return T.StructType(own + [T.StructField(name, kind) for name, kind in theirs.items()])
+    return T.VariantType()
+
+
+def _stored_type(found: T.DataType, hints: T.DataType | None) -> T.DataType:
+    """The type to store: as hinted, with a variant for each field that the hints do not know."""
+    if hints is None:
+        return T.VariantType()
+    if isinstance(hints, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(_stored_type(found.elementType, hints.elementType))
+    if not (isinstance(hints, T.StructType) and isinstance(found, T.StructType)):
+        return hints
+    known = {f.name: f.dataType for f in hints.fields}
+    return T.StructType([T.StructField(f.name, _stored_type(f.dataType, known.get(f.name))) for f in found.fields])
+
+
+def _as_type(column: Column, stored_as: T.DataType, wanted: T.DataType) -> Column:
+    """A stored column with its variants turned into the wanted types, at every level of nesting."""
+    if stored_as == wanted:
+        return column
+    if isinstance(stored_as, T.VariantType):
+        return F.try_variant_get(column, "$", wanted.simpleString())
+    if isinstance(stored_as, T.ArrayType):
+        return F.transform(column, lambda item: _as_type(item, stored_as.elementType, wanted.elementType))
+    types = {f.name: f.dataType for f in wanted.fields}
+    fields = [_as_type(column.getField(f.name), f.dataType, types.get(f.name, f.dataType)).alias(f.name) for f in stored_as.fields]
+    return F.when(column.isNotNull(), F.struct(*fields))
+
+
+def json_schema(spark: SparkSession, paths: list[str], hints: T.StructType | None = None) -> T.StructType:
+    """Schema of JSON documents: known fields with their hinted types, then new ones as their values suggest.
+
+    A new field without any value has no type yet and is left out.
+    """
+    inferred = spark.read.option("multiLine", "true").option("dropFieldIfAllNull", "true").json(paths).schema
+    inferred = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
+    return merge_schema_hints(inferred, hints)
+
+
+def read_json_documents(spark: SparkSession, paths: list[str], hints: T.StructType | None = None, schema: T.StructType | None = None) -> DataFrame:
     """One row per JSON document (one per file), nesting kept; known fields
     take their hinted types and new fields are adopted at every level. The text of
-    a document that cannot be read is kept in ``_corrupt_record``."""
-    inferred = spark.read.option("multiLine", "true").json(paths).schema
-    inferred = T.StructType([f for f in inferred.fields if f.name != "_corrupt_record"])
-    schema = T.StructType([*merge_schema_hints(inferred, hints).fields, T.StructField("_corrupt_record", T.StringType())])
+    a document that cannot be read is kept in ``_corrupt_record``. ``schema``
+    replaces the one found in the documents."""
+    schema = schema or json_schema(spark, paths, hints)
     return (
-        spark.read.schema(schema)
+        spark.read.schema(T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())]))
         .option("multiLine", "true")
         .json(paths)
         .select(
@@ -214,15 +250,16 @@ def landed_rows(
     feed: FileFeed,
     paths: list[str],
     arrivals: DataFrame | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Rows of the given landed files with lineage: ``_source_file`` (relative
     to the feed's landing root) and ``_ingest_ts``, the file's landing time
     from ``arrivals`` (source_file, landed_at) when it lists the file, else
-    the file's modification time."""
+    the file's modification time. JSON is read by ``schema`` when given."""
     if feed.fmt == "csv":
         rows = read_csv_by_header(spark, paths, feed)
     elif feed.fmt == "json":
-        rows = read_json_documents(spark, paths, feed.schema_hints)
+        rows = read_json_documents(spark, paths, feed.schema_hints, schema)
     else:
         raise ValueError(f"unsupported format {feed.fmt!r}")
     rows = rows.withColumn(SOURCE_FILE, relative_path(F.col("_path"), feed.relative_to))
@@ -256,12 +293,15 @@ def stream_landed_files(
     handle_batch: BatchHandler,
     arrivals: DataFrame | None = None,
     max_files_per_trigger: int | None = 1000,
-) -> StreamingQuery:
+    schema_of: Callable[[list[str], int], T.StructType | None] = lambda paths, batch_id: None,
+) -> StreamingQuery | None:
     """Process every file landed since the last run, then stop.
 
     ``handle_batch(rows, batch_id)`` receives the rows of each micro-batch of
     new files (see ``landed_rows``). Progress is kept in ``checkpoint``; a run
-    with no new files does nothing. Returns the finished query.
+    with no new files does nothing. Returns the finished query, or None while the
+    landing folder does not exist. ``schema_of``
+    may choose the schema that a batch of JSON files is read by.
     """
     reader = (
         spark.readStream.format("binaryFile")
@@ -273,14 +313,19 @@ def stream_landed_files(
         reader = reader.option("pathGlobFilter", feed.glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    paths = reader.load(feed.watch_dir).select("path")
+    try:
+        paths = reader.load(feed.watch_dir).select("path")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # File names only: bounded by the trigger's file limit.
         files = [r.path for r in batch.collect()]
         if not files:
             return
-        handle_batch(landed_rows(batch.sparkSession, feed, files, arrivals), batch_id)
+        handle_batch(landed_rows(batch.sparkSession, feed, files, arrivals, schema_of(files, batch_id)), batch_id)
 
     query = (
         paths.writeStream.foreachBatch(on_batch)
@@ -303,6 +348,20 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table_path, batch_id))
 
 
+def _types_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}/_types"
+
+
+def _without_rows(spark: SparkSession, feed: FileFeed) -> DataFrame:
+    """A table of the feed's known columns before any file has landed."""
+    text = lambda names: [T.StructField(name, T.StringType()) for name in names]
+    if feed.fmt == "csv":
+        fields = [*text(feed.columns), T.StructField(LINE, T.LongType()), *text(feed.tags), *text([RESCUED])]
+    else:
+        fields = [*(feed.schema_hints or T.StructType()).fields, *text(["_corrupt_record", *feed.tags])]
+    return spark.createDataFrame([], T.StructType([*fields, *text([SOURCE_FILE]), T.StructField(INGEST_TS, T.TimestampType())]))
+
+
 def ingest_files(
     spark: SparkSession,
     feed: FileFeed,
@@ -311,28 +370,54 @@ def ingest_files(
     arrivals: DataFrame | None = None,
     max_files_per_trigger: int | None = 1000,
     after_write: Callable[[int], None] | None = None,
-) -> StreamingQuery:
+) -> StreamingQuery | None:
     """Append newly landed files of ``feed`` to the bronze table at
     ``table_path``. ``after_write(batch_id)`` runs after a batch is written
     and before it is recorded as done (an audit hook). Batches take at most
     ``max_files_per_trigger`` files, which bounds the per-batch file lists
-    that are broadcast while binding headers."""
+    that are broadcast while binding headers. A feed without any file yet has
+    an empty table."""
+
+    def stored_schema(paths: list[str], batch_id: int) -> T.StructType | None:
+        if feed.fmt != "json":
+            return None
+        found = json_schema(spark, paths, feed.schema_hints)
+        types = spark.createDataFrame([(found.json(),)], "types string")
+        types.coalesce(1).write.mode("overwrite").parquet(batch_path(_types_path(table_path), batch_id))
+        return _stored_type(found, feed.schema_hints or T.StructType())
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, table_path, batch_id)
         if after_write is not None:
             after_write(batch_id)
 
-    return stream_landed_files(spark, feed, checkpoint, handle, arrivals, max_files_per_trigger)
+    query = stream_landed_files(spark, feed, checkpoint, handle, arrivals, max_files_per_trigger, stored_schema)
+    try:
+        spark.read.parquet(table_path)
+    except AnalysisException:
+        write_batch(_without_rows(spark, feed), table_path, -1)
+    return query
 
 
 def read_bronze(spark: SparkSession, table_path: str, schema: T.StructType | None = None) -> DataFrame:
     """Batch read of a bronze table written by ``ingest_files``, with the
-    schemas of all batches merged (columns a batch lacks read null)."""
+    schemas of all batches merged (columns a batch lacks read null).
+
+    A JSON field that the feed does not know has the plain type that holds its
+    values in all batches, such as double for 5 and 2.5. If there is none, as for
+    5 and 'five', it is a variant, from which ``try_variant_get`` reads each value.
+    """
     reader = spark.read.option("mergeSchema", "true")
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path)
+        return reader.schema(schema).parquet(table_path)
+    rows = reader.parquet(table_path)
+    if "variant" not in rows.schema.simpleString():
+        return rows
+    # One row for each distinct set of types that a batch has had.
+    logged = spark.read.parquet(_types_path(table_path)).select("types").distinct().orderBy("types").collect()
+    wanted = functools.reduce(common_type, (T.StructType.fromJson(json.loads(row["types"])) for row in logged))
+    types = {f.name: f.dataType for f in wanted.fields}
+    return rows.select(*(_as_type(F.col(f.name), f.dataType, types.get(f.name, f.dataType)).alias(f.name) for f in rows.schema.fields))
 
 
 def latest_batches(spark: SparkSession, table_paths: list[str]) -> str:

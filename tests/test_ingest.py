@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -243,3 +244,34 @@ def test_invoice_files_keep_new_fields_fractions_and_unreadable_text(spark, tmp_
     invoice = good["data"][0]
     assert (invoice["terms"], invoice["line_items"][0]["qty"], invoice["line_items"][0]["tax"]) == ("30 days", 2.5, "SR")
     assert good["_corrupt_record"] is None and bad["_corrupt_record"].strip() == cut and bad["data"] is None
+
+
+def test_new_json_fields_may_change_their_type(spark, tmp_dir):
+    root = f"{tmp_dir}/landing"
+    hints = T.StructType([T.StructField("data", T.ArrayType(T.StructType([T.StructField("id", T.StringType())])))])
+    feed = FileFeed("erp", f"{root}/erp", "json", glob="*.json", relative_to=root, schema_hints=hints)
+    # Made-up values of a field that no hint knows, one for each load, at the top and inside records.
+    values = ["null", "5", "2.5", '"5%"', '{"rate": 5}', "[1, null]", "true", "null"]
+    expected, kinds = {}, []
+    for n, value in enumerate(values):
+        _write(f"{root}/erp/p{n}.json", f'{{"off": {value}, "data": [{{"id": "I{n}", "off": {value}, "same": {n}}}, {{"id": null}}]}}', 1_700_000_000 + n)
+        ingest_files(spark, feed, f"{tmp_dir}/bronze", f"{tmp_dir}/ck")
+        expected[f"erp/p{n}.json"] = None if value == "null" else json.loads(value)
+        bronze = read_bronze(spark, f"{tmp_dir}/bronze")
+        read = lambda off: F.to_json(F.struct(off.alias("off")), {"ignoreNullFields": "false"})
+        if n:
+            kinds.append(dict(bronze.dtypes)["off"])
+            rows = bronze.select("_source_file", read(F.col("off")).alias("top"), read(F.col("data")[0]["off"]).alias("inside"), "data").collect()
+            assert {r._source_file: json.loads(r.top)["off"] for r in rows} == {r._source_file: json.loads(r.inside)["off"] for r in rows} == expected
+            assert all(r.data[0].same == int(r.data[0].id[1:]) and r.data[1].same is None for r in rows)
+    assert kinds == ["bigint", "double"] + ["variant"] * 5
+
+
+def test_a_feed_without_files_has_an_empty_table(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/landing/billing")
+    for run in range(2):
+        ingest_files(spark, _feed(f"{tmp_dir}/landing"), f"{tmp_dir}/bronze", f"{tmp_dir}/ck")
+        assert _bronze(spark, tmp_dir).count() == 0
+    _write(f"{tmp_dir}/landing/billing/a.csv", "account_id,billing_period\nA1,2024-01\n", 1_700_000_000)
+    ingest_files(spark, _feed(f"{tmp_dir}/landing"), f"{tmp_dir}/bronze", f"{tmp_dir}/ck")
+    assert [r.account_id for r in _bronze(spark, tmp_dir).collect()] == ["A1"]

@@ -37,12 +37,15 @@ def access_review(spark: SparkSession, tables_dir: str, policy: Mapping[str, Seq
     return plan.effective_access(read_table(spark, tables_dir, "reader_groups"), _grants(spark, policy))
 
 
-def governance_apply(spark: SparkSession, tables_dir: str, policy: Mapping[str, Sequence[str]] = READERS) -> DataFrame:
-    """Store the personal-data table and the memberships, mask contact numbers
-    in the catalog view ``pii_customer_masked``, comment the table, and return
-    who may read what."""
+def governance_apply(
+    spark: SparkSession, tables_dir: str, policy: Mapping[str, Sequence[str]] = READERS, database: str = "governed"
+) -> DataFrame:
+    """Store the personal-data table and the memberships in ``database``, mask contact
+    numbers in its view ``pii_customer_masked``, comment the table, and return
+    who may read what. Tables of other databases are left alone."""
     folder = scratch_dir(spark, "governance")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, rows in (("pii_customer", billing.pii_customer(spark, tables_dir)), ("reader_groups", read_table(spark, tables_dir, "reader_groups"))):
-        rows.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(name)
-    comments = {"pii_customer": billing_plan.COMMENTS["pii_customer"]}
-    return plan.apply_governance(spark, "reader_groups", _grants(spark, policy), "pii_customer", "pii_customer_masked", comments)
+        rows.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(f"`{database}`.{name}")
+    pii, view, groups = (f"`{database}`.{name}" for name in ("pii_customer", "pii_customer_masked", "reader_groups"))
+    return plan.apply_governance(spark, groups, _grants(spark, policy), pii, view, {pii: billing_plan.COMMENTS["pii_customer"]})

@@ -354,12 +354,12 @@ def _types_path(table_path: str) -> str:
 
 def _without_rows(spark: SparkSession, feed: FileFeed) -> DataFrame:
     """A table of the feed's known columns before any file has landed."""
-    text = lambda names: [T.StructField(name, T.StringType()) for name in names]
     if feed.fmt == "csv":
-        fields = [*text(feed.columns), T.StructField(LINE, T.LongType()), *text(feed.tags), *text([RESCUED])]
+        types = {**dict.fromkeys(feed.columns, T.StringType()), LINE: T.LongType(), RESCUED: T.StringType()}
     else:
-        fields = [*(feed.schema_hints or T.StructType()).fields, *text(["_corrupt_record", *feed.tags])]
-    return spark.createDataFrame([], T.StructType([*fields, *text([SOURCE_FILE]), T.StructField(INGEST_TS, T.TimestampType())]))
+        types = {**{f.name: f.dataType for f in feed.schema_hints or T.StructType()}, "_corrupt_record": T.StringType()}
+    types |= {**dict.fromkeys([*feed.tags, SOURCE_FILE], T.StringType()), INGEST_TS: T.TimestampType()}
+    return spark.createDataFrame([], T.StructType([T.StructField(name, kind) for name, kind in types.items()]))
 
 
 def ingest_files(

@@ -8,6 +8,7 @@ property naming its layer, so ``DESCRIBE TABLE EXTENDED`` shows both.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 LAYERS = ("bronze", "silver", "gold")
 
 
+def _path_part(location: str) -> str:
+    """A location without the ways to write a local path: file:/x and file:///x are /x."""
+    return re.sub("^file:/+", "/", location).rstrip("/")
+
+
 def _sql_text(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -94,26 +100,49 @@ class Warehouse:
         return self.register_path(layer, name, self.path(layer, name), comment)
 
     def register_path(self, layer: str, name: str, location: str, comment: str | None = None) -> str:
-        """(Re)create the catalog entry of table ``name`` stored at
+        """Let the catalog entry of table ``name`` show what is stored at
         ``location``, with its comment and layer tag. Batch-appended tables
-        are registered with their batches' schemas merged."""
+        are registered with their batches' schemas merged.
+
+        An entry that exists switches its location in one step, so a reader by name
+        always finds the old or the new version, whole. Only a table that changes
+        the type of a column, or whose batches moved, is dropped and created anew."""
         db = self.database(layer)
         full = f"`{db}`.`{name}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS {full}")
-        ddl = (
-            f"CREATE TABLE {full} USING parquet OPTIONS (mergeSchema 'true') "
-            f"LOCATION {_sql_text(location)}"
-        )
-        if comment:
-            ddl += f" COMMENT {_sql_text(comment)}"
-        ddl += f" TBLPROPERTIES ('quality' = {_sql_text(layer)})"
-        self.spark.sql(ddl)
+        if not self._switched(full, location, comment):
+            self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+            ddl = (
+                f"CREATE TABLE {full} USING parquet OPTIONS (mergeSchema 'true') "
+                f"LOCATION {_sql_text(location)}"
+            )
+            if comment:
+                ddl += f" COMMENT {_sql_text(comment)}"
+            ddl += f" TBLPROPERTIES ('quality' = {_sql_text(layer)})"
+            self.spark.sql(ddl)
         if self.spark.table(full).columns and self._partitioned(full):
             # Per-batch folders are partitions; register those present now.
             self.spark.sql(f"MSCK REPAIR TABLE {full}")
         return full
 
+    def _switched(self, full: str, location: str, comment: str | None) -> bool:
+        """Point an existing entry at a location that holds its columns, and maybe new ones."""
+        if not self.spark.catalog.tableExists(full):
+            return False
+        described = {r.col_name: r.data_type for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
+        moved = _path_part(described.get("Location", "")) != _path_part(location)
+        known = {f.name: f.dataType for f in self.spark.table(full).schema.fields}
+        found = self.spark.read.option("mergeSchema", "true").parquet(location).schema.fields
+        if not known or any(known.get(f.name, f.dataType) != f.dataType for f in found) or (moved and "# Partition Information" in described):
+            return False
+        if new := [f for f in found if f.name not in known]:
+            self.spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in new)})")
+        if moved:
+            self.spark.sql(f"ALTER TABLE {full} SET LOCATION {_sql_text(location)}")
+        if comment:
+            self.spark.sql(f"COMMENT ON TABLE {full} IS {_sql_text(comment)}")
+        return True
+
     def _partitioned(self, full: str) -> bool:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()
         return any(r.col_name == "# Partition Information" for r in rows)

@@ -45,6 +45,8 @@ def test_access_review_matches_the_memberships(spark, odd):
 
 
 def test_governance_applies_the_mask(spark, sf0001):
+    spark.range(3).write.mode("overwrite").saveAsTable("reader_groups")
     assert q.governance_apply(spark, sf0001).count() > 0
-    masked = spark.table("pii_customer_masked").where("contact_number is not null")
+    assert spark.table("reader_groups").columns == ["id"]  # a table of the caller's own
+    masked = spark.table("governed.pii_customer_masked").where("contact_number is not null")
     assert masked.count() > 0 and masked.where("contact_number not like 'XXXX%'").count() == 0

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import threading
+
+from pyspark.sql import functions as F
 
 from sluice.jobs.billing import BillingLayout, read_billing_table, refresh_billing
 from sluice.jobs.finance import FinanceLayout, refresh_finance
@@ -87,3 +90,36 @@ def test_finance_job_takes_a_fourth_feed_from_its_description(spark, tmp_dir):
     header = wh.read("silver", "invoice_header").collect()
     assert [(r.currency, r.currency_is_inferred) for r in header] == [("SGD", True)]
     assert wh.read("silver", "reject_invoice").count() == 1
+
+
+def test_refreshes_before_anything_has_landed(spark, tmp_dir):
+    billing = BillingLayout(f"{tmp_dir}/landing", f"{tmp_dir}/wh", f"{tmp_dir}/ck")
+    finance = FinanceLayout(f"{tmp_dir}/landing", f"{tmp_dir}/wh", f"{tmp_dir}/ck")
+    assert refresh_billing(spark, billing).count() == refresh_finance(spark, finance).count() == 0
+    _write(f"{tmp_dir}/landing/billing/e.csv", "account_id,billing_period,service_zone,amount_billed\nA1,2024-01,North,10\n", 1_700_000_000)
+    assert [r.total_billed for r in refresh_billing(spark, billing).collect()] == [10.0]
+    assert spark.table("gold.fct_consumption_billing").count() == 1
+
+
+def test_a_table_is_readable_by_name_while_it_is_replaced(spark, tmp_dir):
+    wh = Warehouse(spark, tmp_dir, {"gold": "gold_replaced"})
+    rows = lambda version: spark.range(100).selectExpr("id", f"{version} as version")
+    wh.write_snapshot(rows(0), "gold", "numbers", "Numbers.")
+    seen, stop = [], threading.Event()
+
+    def read():
+        while not stop.is_set():
+            seen.append(spark.table("gold_replaced.numbers").agg({"version": "min", "id": "count"}).first())
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    try:
+        for version in range(1, 6):
+            wh.write_snapshot(rows(version) if version < 4 else rows(version).withColumn("more", F.lit("x")), "gold", "numbers", "Numbers.")
+    finally:
+        stop.set()
+        reader.join()
+    versions = [r["min(version)"] for r in seen]
+    assert versions and all(r["count(id)"] == 100 for r in seen) and versions == sorted(versions)
+    now = spark.table("gold_replaced.numbers")
+    assert now.columns == ["id", "version", "more"] and now.where("version = 5 and more = 'x'").count() == 100

@@ -1,10 +1,11 @@
 """Toxicity by the nearest labelled examples under TF-IDF cosine.
 
-Terms are all words that labelled toxic examples use more often than clean ones,
-beyond chance. Each weighs by TF-IDF and by how well it tells the two apart, so a
-language with few examples has its terms too, and strong terms outweigh weak ones.
-An inverted index
-over the examples gives a text's cosine with all of them.
+Every word that toxic examples use more often than clean ones is a term. It
+weighs by TF-IDF times its correlation with the label, since most words of a toxic
+text are as harmless as any. The examples are indexed by term, in blocks of similar
+ones, with the greatest weight of each term in each block. These bound the cosines
+of a whole block, so blocks are read from the most promising down until no other
+can hold a nearer example. The result is exact.
 """
 
 from __future__ import annotations
@@ -20,30 +21,40 @@ from pyspark.sql import functions as F
 from sluice.llm.fingerprints import DIGITS, fingerprint
 from sluice.session import stored
 
-_WORD = re.compile(r"[^\W\d_]+")
-_PRIOR = 0.2  # votes for the average
-_CHANCE = 6.63  # chi-squared that one word in a hundred reaches by chance
+_WORD = re.compile(r"\b[^\W\d_]+\b")  # letters only: no part of a key or a number
+_PRIOR = 0.05  # votes for the average
+_BLOCK = 64
 
 
 class ExampleIndex:
-    """Labelled examples as postings by term.
+    """Labelled examples as postings by term, in blocks of which the greatest weights are known.
 
     ``counts`` has, for each example, its terms and how often each occurs;
-    ``factors`` has what a term's frequency is multiplied by.
+    ``factors`` has what a term's frequency is multiplied by. ``read`` counts the
+    blocks that searches have read.
     """
 
     def __init__(self, ids: list, toxic: np.ndarray, counts: list[tuple], factors: np.ndarray):
-        sizes = np.array([len(terms) for terms, _ in counts], int)
-        used = sizes > 0
-        self.prior = float(toxic.mean()) if len(toxic) else 0.0
+        self.prior, self.factors, self.read = float(toxic.mean()) if len(toxic) else 0.0, factors, 0
+        used = np.array([len(terms) > 0 for terms, _ in counts], bool)
         self.unseen = (float(toxic[~used].sum()) + _PRIOR * self.prior) / (float((~used).sum()) + _PRIOR)
-        self.ids, self.toxic, self.factors = [ids[i] for i in np.flatnonzero(used)], toxic[used].astype(float), factors
-        rows = np.repeat(np.arange(len(self.ids), dtype=np.int32), sizes[used])
-        terms = np.concatenate([np.empty(0, int), *(t for t, _ in counts)]).astype(int)
-        weights = np.concatenate([np.empty(0), *(self._weights(np.asarray(c), factors[np.asarray(t, int)]) for t, c in counts)])
-        order = np.argsort(terms, kind="stable")
-        self.rows, self.posted = rows[order], weights[order]
-        self.starts = np.searchsorted(terms[order], np.arange(len(factors) + 1)).tolist()
+        vectors = [(np.asarray(t, int), self._weights(np.asarray(c), factors[np.asarray(t, int)])) for t, c in counts]
+        # Examples with the same strongest term stand together, so that most blocks lack most terms.
+        order = sorted(np.flatnonzero(used).tolist(), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), i))
+        self.ids, self.toxic = [ids[i] for i in order], toxic[order].astype(float)
+        self.blocks = -(-len(order) // _BLOCK)
+        rows = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
+        terms = np.concatenate([np.empty(0, int), *(vectors[i][0] for i in order)])
+        weights = np.concatenate([np.empty(0), *(vectors[i][1] for i in order)])
+        by_term = np.argsort(terms, kind="stable")
+        self.rows, self.posted = rows[by_term], weights[by_term]
+        # One entry for each term and block: where its postings begin, and their greatest weight.
+        cell = terms[by_term] * self.blocks + self.rows // _BLOCK
+        self.begins = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]][: len(cell)])
+        self.sizes = np.diff(self.begins, append=len(cell))
+        self.block = self.rows[self.begins] // _BLOCK
+        self.greatest = np.maximum.reduceat(self.posted, self.begins) if len(cell) else np.empty(0)
+        self.entries = np.searchsorted(terms[by_term][self.begins], np.arange(len(factors) + 1))
 
     @staticmethod
     def _weights(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -52,21 +63,37 @@ class ExampleIndex:
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the k nearest examples that share a term; ties go to the earlier place."""
-        weights = self._weights(counts, self.factors[terms])
-        parts = [slice(self.starts[t], self.starts[t + 1]) for t in terms.tolist()]
-        rows = np.concatenate([self.rows[p] for p in parts])
-        shares = np.concatenate([self.posted[p] for p in parts]) * np.repeat(weights, [p.stop - p.start for p in parts])
-        scores = np.bincount(rows, shares, len(self.ids)).round(9)
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
-        places = np.flatnonzero((scores >= least) & (scores > 0))
+        first, sizes = self.entries[terms], self.entries[terms + 1] - self.entries[terms]
+        entries = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        asked = np.repeat(self._weights(counts, self.factors[terms]), sizes)
+        bounds = np.bincount(self.block[entries], self.greatest[entries] * asked, self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        scores, at, step, least = np.zeros(len(self.ids)), 0, 4, 0.0
+        while at < len(order) and bounds[order[at]] > 0 and bounds[order[at]] >= least - 1e-9:
+            chosen = np.zeros(self.blocks, bool)
+            chosen[order[at : at + step]] = True
+            at, step = at + step, 2 * step
+            mine = chosen[self.block[entries]]
+            begins, sizes = self.begins[entries[mine]], self.sizes[entries[mine]]
+            postings = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+            scores += np.bincount(self.rows[postings], self.posted[postings] * np.repeat(asked[mine], sizes), len(scores))
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        self.read += min(at, len(order))
+        scores = scores.round(9)
+        places = np.flatnonzero((scores >= round(least, 9)) & (scores > 0))
         places = places[np.argsort(-scores[places], kind="stable")][:k]
         return places, scores[places]
 
-    def score(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[float, list]:
-        """Share of toxic votes, each weighted by cosine, with a fifth of a vote for the average; and the voters."""
+    def score(self, terms: np.ndarray, counts: np.ndarray, k: int, own=None) -> tuple[float, list]:
+        """Share of toxic votes, each weighted by cosine, with a small vote for the average; and the voters.
+
+        An example never votes on itself: ``own`` is the id of the text.
+        """
         if not len(terms):
             return self.unseen, []
-        places, cosines = self.nearest(terms, counts, k)
+        places, cosines = self.nearest(terms, counts, k + 1)
+        others = [n for n, i in enumerate(places.tolist()) if own is None or self.ids[i] != own][:k]
+        places, cosines = places[others], cosines[others]
         share = (cosines @ self.toxic[places] + _PRIOR * self.prior) / (cosines.sum() + _PRIOR)
         return float(min(1.0, share)), [self.ids[i] for i in places]
 
@@ -84,22 +111,23 @@ def _term_counts(text: str | None, terms: dict[str, int]) -> tuple[np.ndarray, n
 def labelled_examples(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str, most: int) -> DataFrame:
     """(id, text, toxic) of at most ``most`` labelled documents, up to a quarter of them toxic.
 
-    Examples are picked by a hash of their id. Near copies count as one example.
+    Examples are picked by a hash of their id. Near copies count as one example, that of the least id.
     """
     marked = labels.where(F.col(id).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(id).alias("id")).agg(F.max(label).alias("toxic"))
     pick = lambda toxic, n: marked.where(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id").limit(n)
     chosen = F.broadcast(pick(1, most // 4).union(pick(0, most - most // 4)))  # at most ``most`` rows of two numbers
     examples = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
     alike = fingerprint("text").substr(1, 2 * DIGITS)
-    return stored(examples.withColumn("alike", alike), "examples").dropDuplicates(["alike", "toxic"]).drop("alike")
+    examples = stored(examples.withColumn("alike", alike), "examples")
+    return examples.groupBy("alike", "toxic").agg(F.min(F.struct("id", "text")).alias("first")).select("first.*", "toxic")
 
 
 def toxic_terms(examples: DataFrame) -> tuple[dict[str, int], np.ndarray]:
     """Numbered terms that toxic examples use more often than clean ones, and the weight of each.
 
-    A term counts once for each example, and its chi-squared statistic must be
-    significant. That is its weight, times 1 - 1/a where ``a`` toxic examples use
-    it: what only one of them uses has nothing to confirm it.
+    A term counts once for each example. Its weight is the correlation between
+    holding the term and being toxic. A word of one toxic
+    example has nothing to confirm it, and is no term.
     """
 
     def words(texts: pa.Array) -> pa.Array:
@@ -111,9 +139,8 @@ def toxic_terms(examples: DataFrame) -> tuple[dict[str, int], np.ndarray]:
     used = examples.select("toxic", F.explode(F.arrow_udf(words, "array<string>")("text")).alias("term"))
     a, n, clean = F.col("a").cast("double"), F.col("n").cast("double"), total - toxic
     apart = a * (clean - (n - a)) - (n - a) * (toxic - a)
-    chi = F.when((apart > 0) & (n < total), apart * apart * total / (n * (total - n) * toxic * clean))
-    found = used.groupBy("term").agg(F.sum("toxic").alias("a"), F.count("*").alias("n")).withColumn("chi", chi)
-    table = found.where((F.col("chi") > _CHANCE) & (a > 1)).select("term", (F.col("chi") * (1 - 1 / a)).alias("weight")).orderBy("term").toArrow()
+    found = used.groupBy("term").agg(F.sum("toxic").alias("a"), F.count("*").alias("n")).where((apart > 0) & (n < total) & (a > 1))
+    table = found.select("term", (apart / F.sqrt(n * (total - n) * toxic * clean)).alias("weight")).orderBy("term").toArrow()
     return {term: i for i, term in enumerate(table["term"].to_pylist())}, table["weight"].to_numpy()
 
 
@@ -125,13 +152,14 @@ def with_toxicity(
     label: str = "toxic",
     examples: int = 8192,
     neighbours: int = 15,
+    name: str = "toxicity",
 ) -> DataFrame:
-    """``docs`` with a struct ``toxicity`` (score, evidence).
+    """``docs`` with a struct (score, evidence) under ``name``, which no column of theirs may have.
 
     ``labels`` marks some documents as toxic (1) or clean (0). The classifier is
     fitted on at most ``examples`` of them; how rare a term is comes from all of
     ``docs``. ``score`` (0 to 1) is the toxic share of the nearest examples'
-    votes and ``evidence`` their ids, nearest first. A text without any term, as
+    votes and ``evidence`` their ids, nearest first; a text is no example of itself. A text without any term, as
     null and empty ones, scores as examples without terms do. Without labels of
     both kinds every text has the same score.
     """
@@ -163,11 +191,11 @@ def with_toxicity(
     lists = [[x.values.to_numpy() for x in rows[c]] for c in ("terms", "counts")]
     index = spark.sparkContext.broadcast(ExampleIndex(rows["id"].to_pylist(), rows["toxic"].to_numpy(), list(zip(*lists)), factors * weights))
 
-    def scored(texts: pa.Array) -> pa.Array:
-        out = [index.value.score(*_term_counts(t.as_py(), words.value), neighbours) for t in texts]
+    def scored(texts: pa.Array, own: pa.Array) -> pa.Array:
+        out = [index.value.score(*_term_counts(t.as_py(), words.value), neighbours, i.as_py()) for t, i in zip(texts, own)]
         ids = pa.array([e for _, e in out], pa.list_(pa.from_numpy_dtype(np.int64) if id_is_long else pa.string()))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in out], pa.float64()), ids], ["score", "evidence"])
 
     id_is_long = dict(docs.dtypes)[id] == "bigint"
     kind = f"struct<score: double, evidence: array<{'bigint' if id_is_long else 'string'}>>"
-    return docs.withColumn("toxicity", F.arrow_udf(scored, kind)(text))
+    return docs.select("*", F.arrow_udf(scored, kind)(text, id).alias(name))

@@ -19,16 +19,28 @@ def test_nearest_examples_match_all_cosines():
             w = weigh(query)
             cosines = rows @ (w / np.linalg.norm(w))
             places, found = index.nearest(terms, query[terms], 15)
-            best = np.lexsort((np.arange(len(rows)), -cosines.round(9)))[:15]
+            best = np.lexsort((np.arange(len(rows)), -cosines.round(9)))[:15]  # places follow the index's own order
             assert list(places) == list(best[cosines[best] > 0])
             assert np.allclose(found, cosines[places])
 
 
+def test_blocks_without_near_examples_are_not_read():
+    counts = [(np.array([group, 40]), np.array([3, 1])) for group in range(40) for _ in range(64)]
+    index = ExampleIndex(list(range(len(counts))), np.arange(len(counts)) % 2, counts, np.r_[np.full(40, 5.0), 0.1])
+    places, _ = index.nearest(np.array([7, 40]), np.array([1, 1]), 15)
+    assert {index.ids[i] // 64 for i in places} == {7} and index.read <= 4
+
+
+def test_an_example_does_not_vote_on_itself():
+    index = ExampleIndex([1, 2], np.array([1, 0]), [(np.array([0]), np.array([1]))] * 2, np.ones(1))
+    assert [index.score(np.array([0]), np.array([1]), 5, own)[1] for own in (1, 2, 3)] == [[2], [1], [1, 2]]
+
+
 def test_held_out_documents_are_told_apart(spark, sf01):
     scored = document_toxicity(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").where("held_out")
     rows = scored.select("score", "predicted", "toxic").toPandas()
     toxic, clean = rows[rows.toxic == 1], rows[rows.toxic == 0]
-    assert toxic.predicted.mean() > 0.8 and clean.predicted.mean() < 0.02
+    assert toxic.predicted.mean() >= 0.9 and clean.predicted.mean() < 0.02
     apart = np.sign(toxic.score.to_numpy()[:, None] - clean.score.to_numpy()[None, :])
     assert (apart.mean() + 1) / 2 > 0.93  # area under the curve: a tie counts half
     assert abs(rows.score.mean() - rows.toxic.mean()) < 0.05
@@ -53,6 +65,8 @@ def test_odd_rows_and_missing_labels(spark):
     for r in rows:
         assert 0 <= r.toxicity.score <= 1
         assert (r.toxicity.score >= 0.7) == ("grr" in (r.text or "").lower())
-        assert all(i % 3 == 0 for i in r.toxicity.evidence)
+        assert r.doc_id not in r.toxicity.evidence
+        if "grr" in (r.text or "").lower():
+            assert r.toxicity.evidence[0] % 3 == 0
     assert len({r.toxicity.score for r in with_toxicity(docs, labels.where("false")).collect()}) == 1
     assert with_toxicity(docs.where("false"), labels).count() == 0

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.columns import unused
 from sluice.session import stored
 
 
@@ -47,31 +48,34 @@ def mixed(
     id: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    name: str = "mix",
 ) -> DataFrame:
-    """``docs`` with a struct ``mix`` (size, source_size, target, copies).
+    """``docs`` with a struct (size, source_size, target, copies) under ``name``, which no column of theirs may have.
 
     ``copies`` is how often the mix takes the document: the whole part of its
     source's rate (target over size), and once more with a probability equal to
     the fraction, decided by a hash of seed, id and text. Size counts words.
     Null sources are one source, the last. An empty table stays empty.
     """
-    sized = docs.withColumn("mix", F.struct(word_count(text).alias("size")))
-    sizes = sized.groupBy(F.col(source).alias("source")).agg(F.sum("mix.size").alias("source_size"))
+    size, of = unused(docs, "size"), unused(docs, "of")
+    sized = docs.withColumn(size, word_count(text))
+    sizes = sized.groupBy(F.col(source).alias("source")).agg(F.sum(size).alias("source_size"))
     # A written table has a known size: few sources are broadcast, and documents stay where they are.
-    rates = stored(source_targets(sizes, weights, most), "rates").select(F.struct("*").alias("of"))
+    rates = stored(source_targets(sizes, weights, most), "rates").select(F.struct("*").alias(of))
     coin = F.pmod(F.xxhash64(F.lit(seed), id, text), F.lit(1 << 52)) / float(1 << 52)
-    rate = F.col("of.rate")
+    rate = F.col(of)["rate"]
     copies = (F.floor(rate) + (coin < rate - F.floor(rate)).cast("int")).cast("int")
-    return sized.join(rates, F.col(source).eqNullSafe(F.col("of.source"))).select(
-        *docs.columns, F.struct("mix.size", "of.source_size", "of.target", copies.alias("copies")).alias("mix")
-    )
+    mix = F.struct(F.col(size).alias("size"), F.col(of)["source_size"].alias("source_size"), F.col(of)["target"].alias("target"), copies.alias("copies"))
+    return sized.join(rates, F.col(source).eqNullSafe(F.col(of)["source"])).select(*docs.columns, mix.alias(name))
 
 
 def mixture(docs: DataFrame, weights: Sequence[float], copy: str | None = None, **options) -> DataFrame:
     """The mix itself: every document as often as :func:`mixed` takes it, with its own columns.
 
-    ``copy`` names a column to add that numbers the copies of a document from 1.
+    ``copy`` names a column to add that numbers the copies of a document from 1;
+    no column of theirs may have that name.
     """
-    taken = mixed(docs, weights, **options).where("mix.copies > 0")
-    repeated = taken.withColumn("mix", F.explode(F.sequence(F.lit(1), "mix.copies")))
-    return repeated.select(*docs.columns, *([F.col("mix").alias(copy)] if copy else []))
+    mix = unused(docs, "mix")
+    repeats = F.explode(F.sequence(F.lit(1), F.col(mix)["copies"]))
+    taken = mixed(docs, weights, **options, name=mix).where(F.col(mix)["copies"] > 0)
+    return taken.select(*docs.columns, repeats.alias(copy or mix)).select(*docs.columns, *([copy] if copy else []))

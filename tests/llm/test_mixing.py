@@ -50,9 +50,10 @@ def test_each_source_comes_near_its_target(spark):
 
 def test_the_mix_repeats_rows_and_keeps_columns(spark):
     rows = [(1, "a b", "x", 9), (2, None, "x", 9), (3, "", None, 9), (None, "c", "y", 9), (1, "a b", "x", 9)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix int")  # a column named like the added one
-    out = mixture(docs.drop("mix"), (1,))
-    assert out.columns == ["doc_id", "text", "source"]
-    assert out.exceptAll(mixture(docs.drop("mix"), (1,))).count() == 0
-    assert mixture(docs.drop("mix").where("false"), (1,)).count() == 0
-    assert mixture(docs.drop("mix").where("text = ''"), (1,)).count() == 0
+    # Columns named like those that the mix adds or uses inside.
+    docs = spark.createDataFrame([(*r, 1, 2, 3) for r in rows], "doc_id long, text string, source string, mix int, of int, size int, rate int")
+    out = mixture(docs, (1,))
+    assert out.columns == docs.columns and {(r.mix, r.of, r.size, r.rate) for r in out.collect()} == {(9, 1, 2, 3)}
+    assert out.exceptAll(mixture(docs, (1,))).count() == 0
+    assert mixture(docs.where("false"), (1,)).count() == 0
+    assert mixture(docs.where("text = ''"), (1,)).count() == 0

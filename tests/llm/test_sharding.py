@@ -20,6 +20,12 @@ def test_cuts_have_the_smallest_largest_sum():
         assert max(sum(sizes[a:b]) for a, b in itertools.pairwise([0, *ends])) == best
 
 
+def test_what_a_large_group_leaves_is_shared_evenly():
+    sums = lambda sizes: np.diff(np.r_[0, np.cumsum(sizes)][np.r_[0, minimax_cuts(np.array(sizes), 8)]]).tolist()
+    assert sums([30] + [1] * 70) == [30] + [10] * 7 and sums([1] * 70 + [30]) == [10] * 7 + [30]
+    assert min(sums([1] * 35 + [30] + [1] * 35)) >= 5
+
+
 def test_shards_are_even_and_keep_groups_whole(spark):
     rows = spark.range(30_000).select(
         F.when(F.col("id") % 100 > 0, F.col("id")).alias("id"), (F.col("id") % 50).alias("size"),

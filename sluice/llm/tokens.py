@@ -57,7 +57,7 @@ def _counts(texts: list[str], model: str, frequent: dict[str, int]) -> list[int]
 
 
 def frequent_lengths(docs: DataFrame, text: str, model: str, sampled: int = 2000, kept: int = 50_000) -> dict[str, int]:
-    """Token lengths of the ``kept`` most frequent pre-tokens in ``sampled`` documents.
+    """Token lengths of the ``kept`` most frequent pre-tokens in about ``sampled`` documents of all partitions.
 
     Both bounds only set what the table costs and saves; counts do not depend on them.
     """
@@ -67,7 +67,8 @@ def frequent_lengths(docs: DataFrame, text: str, model: str, sampled: int = 2000
             found = Counter(x for t in batch.column(0) for x in PRE_TOKEN.findall(t.as_py()))
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["part", "n"])
 
-    sample = docs.select(F.col(text).cast("string").alias("text")).where("text is not null").limit(sampled)
+    share = min(1.0, sampled / max(1, docs.count()))
+    sample = docs.select(F.col(text).cast("string").alias("text")).sample(share, seed=1).where("text is not null")
     top = sample.mapInArrow(seen, "part string, n long").groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(kept)
     parts = [row["part"] for row in top.collect()]
     return dict(zip(parts, _lengths(_tokenizer(model)[0], parts)))

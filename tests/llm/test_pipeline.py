@@ -18,3 +18,12 @@ def test_no_documents(spark, sf001):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, sf001)
     assert docs.count() == 0
+
+
+def test_columns_named_like_those_that_stages_add(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").selectExpr("*", "1 as toxicity", "2 as copy", "3 as mix", "4 as of", "5 as piece_ids", "6 as bits")
+    names = docs.columns
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, sf0001)
+        assert docs.columns[: len(names)] == names
+    assert {tuple(r) for r in docs.select("toxicity", "copy", "mix", "of", "piece_ids", "bits").collect()} == {(1, 2, 3, 4, 5, 6)}

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.columns import unused
 from sluice.llm.mixing import mixture
 from sluice.llm.pieces import encoded
 from sluice.llm.queries import training_labels
@@ -23,7 +24,8 @@ from sluice.session import stored
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below 0.7 by their nearest labelled examples."""
-    return with_toxicity(docs, training_labels(spark, sf_dir)).where("toxicity.score < 0.7").select(docs.columns)
+    name = unused(docs, "toxicity")
+    return with_toxicity(docs, training_labels(spark, sf_dir), name=name).where(F.col(name)["score"] < 0.7).select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +34,18 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated or sampled so that sources weigh 5, 2, 1 in turn, up to three times each."""
-    return mixture(docs, weights=(5, 2, 1), most=3, copy="copy")
+    """Documents repeated or sampled so that sources weigh 5, 2, 1 in turn, up to three times each.
+
+    A last column numbers the copies of each.
+    """
+    return mixture(docs, weights=(5, 2, 1), most=3, copy=unused(docs, "copy"))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with their SentencePiece ids, split with a tenth of the merges skipped."""
+    """Documents with their SentencePiece ids, split with a tenth of the merges skipped, anew for each copy."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.withColumn("piece_ids", encoded(spark, F.col("text"), model, dropout=0.1, seed=1, copy="copy"))
+    ids = encoded(spark, F.col("text"), model, dropout=0.1, seed=1, copy=docs.columns[-1])
+    return docs.select("*", ids.alias(unused(docs, "piece_ids")))
 
 
 STAGES = [

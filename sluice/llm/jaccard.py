@@ -81,13 +81,14 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
 
     ``tokens`` ascend. Sets that no other is similar to are left out.
     """
-    tokens = sets.select("set", "n", F.element_at("tokens", 1).alias("first"), F.element_at("tokens", -1).alias("last"), F.explode("tokens").alias("token"))
+    tokens = sets.select("set", "n", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    held = tokens.join(shared, "token")
     rarest = Window.partitionBy("set").orderBy("holders", "token")
     # Tokens that no other set holds come first, and need no row.
     place = F.col("n") - F.count("*").over(Window.partitionBy("set")) + F.row_number().over(rarest)
-    prefix = stored(held.withColumn("place", place).where(F.col("place") <= F.expr(_spare("n", percent)) + 1), "prefixes")
+    begun = tokens.join(shared, "token").withColumn("place", place).where(F.col("place") <= F.expr(_spare("n", percent)) + 1)
+    ends = sets.select("set", F.element_at("tokens", 1).alias("first"), F.element_at("tokens", -1).alias("last"))
+    prefix = stored(begun.join(ends, "set"), "prefixes")
 
     part = F.pmod(F.xxhash64("set"), F.floor(F.col("holders") / _CHAINED) + 1)
     chains = [prefix.select("set", F.lag("set").over(Window.partitionBy("token", part).orderBy(*order)).alias("other")) for order in (("first", "n", "set"), ("last", "n", "set"))]
@@ -124,17 +125,19 @@ def jaccard_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", word
     sample = lambda n: 1 + (spare := n * (100 - percent) // 100) + spare // 2
     every = stored(rows.mapInArrow(_token_sets(words, sample), schema), "sets")
     usable = every.where("id is not null and n > 0")
-    classes = stored(usable.groupBy("set", "n").agg(F.min("id").alias("id"), F.any_value("tokens").alias("tokens")), "classes")
-
-    tokens = classes.select("set", "n", F.explode("tokens").alias("token"))
-    shared = stored(tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1").select("token"), "shared")
+    tokens = usable.select("id", "set", F.explode("tokens").alias("token"))
+    shared = tokens.groupBy("token").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least < most").select("token")
+    met = tokens.select("id", "token").join(stored(shared, "shared"), "token").groupBy("id").agg(F.count("*").alias("m"))
     enough = F.expr(f"{_spare('(n - ' + _spare('n', percent) + ')', percent)} div 2") + 1
-    stay = tokens.join(shared, "token").groupBy("set", "n").agg(F.count("*").alias("m")).where(F.col("m") >= enough)
-    stay = stored(classes.join(stay, ["set", "n"], "left_semi").select("set", "id"), "candidates")
+    stay = usable.select("id", "set", "n").join(met, "id").where(F.col("m") >= enough).groupBy("set").agg(F.min("id").alias("id"))
+    stay = stored(stay, "candidates")
     again = rows.join(stay.select("id"), "id", "left_semi").mapInArrow(_token_sets(words, None), schema)
-    whole = stored(again.join(stay, ["id", "set"], "left_semi").dropDuplicates(["set"]).drop("id"), "sets")
+    whole = stored(again.join(stay, ["id", "set"], "left_semi").drop("id"), "sets")
+    if whole.count() > stay.count():  # repeated rows
+        whole = stored(whole.dropDuplicates(["set"]), "sets")
 
     linked = similar_sets(whole, percent)
+    classes = usable.groupBy("set").agg(F.min("id").alias("id"))
     groups = classes.join(linked, F.col("set") == F.col("node"), "left").select("set", "id", F.coalesce("component_id", "set").alias("root"))
     firsts = groups.groupBy("root").agg(F.min("id").alias("component_id"))
     named = groups.join(firsts, "root").select("set", "component_id")

@@ -11,9 +11,10 @@ of the cells that reach the wanted ranks are then read and put in order.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from sluice.session import stored
 
 TERM = re.compile(rb"[A-Za-z\x80-\xff]+")  # in UTF-8: letters A-Z and everything beyond ASCII
-_HELD = 64 << 20  # bytes of terms that a task counts before it hands them on
+_HELD = 192 << 20  # bytes that a task's counts may take before it hands them on
 SCALE = 1_000_000_000
 
 
@@ -34,30 +35,26 @@ def term_counts(docs: DataFrame, text: str, lang: str, source: str) -> DataFrame
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = defaultdict(lambda: [0, 0]), 0
+        found, held = {}, 0  # for each group and term: occurrences in the upper half of a number, documents in the lower
 
-        def handed_on() -> pa.RecordBatch:
-            langs, sources, terms = zip(*found) if found else ((), (), ())
-            n, docs = zip(*found.values()) if found else ((), ())
-            columns = [pa.array(langs, pa.string()), pa.array(sources, pa.string()), pa.array([t.decode() for t in terms], pa.string()), pa.array(n, pa.int64()), pa.array(docs, pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+        def handed_on() -> Iterator[pa.RecordBatch]:
+            for group, terms in found.items():
+                uses = np.fromiter(terms.values(), np.int64, len(terms))
+                names = (pa.repeat(pa.scalar(name, pa.string()), len(terms)) for name in group)
+                columns = [*names, pa.array(terms, pa.binary()).cast(pa.string()), pa.array(uses >> 32), pa.array(uses & 0xFFFFFFFF)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
 
         for batch in batches:
             for content, *group in zip(*(column.to_pylist() for column in batch.columns)):
-                uses = defaultdict(int)
-                for term in TERM.findall(content.encode().lower()):
-                    uses[term] += 1
-                for term, n in uses.items():
-                    total = found[(*group, term)]
-                    if not total[0]:
-                        held += len(term) + 256
-                    total[0] += n
-                    total[1] += 1
+                terms = found.setdefault(tuple(group), {})
+                before = len(terms)
+                for term, n in Counter(TERM.findall(content.encode().lower())).items():
+                    terms[term] = terms.get(term, 0) + (n << 32) + 1
+                held += len(content) + 200 * (len(terms) - before)
                 if held > _HELD:
-                    yield handed_on()
-                    found.clear()
-                    held = 0
-        yield handed_on()
+                    yield from handed_on()
+                    found, held = {}, 0
+        yield from handed_on()
 
     read = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((text, "text"), (lang, "lang"), (source, "source"))))
     partly = read.mapInArrow(counted, "lang string, source string, term string, n long, docs long")
@@ -132,9 +129,10 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     term is compared like any other; a language without any kept term has values
     of 0. An empty table gives an empty result. Other columns play no part.
     """
-    counts = stored(term_counts(docs, text, lang, source), "terms")
-    known = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).drop("docs")
-    kept = stored(counts.join(known, ["lang", "term"]).select("lang", "source", "term", "n", "n_lang"), "terms")
+    counts = term_counts(docs, text, lang, source)
+    sources = Window.partitionBy("lang", "term")  # a row for each source
+    known = counts.select("lang", "source", "term", "n", F.sum("n").over(sources).alias("n_lang"), F.sum("docs").over(sources).alias("held_by"))
+    kept = stored(known.where(F.col("held_by") >= least_docs).drop("held_by"), "terms")
     groups = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source")))).distinct()
     size = kept.groupBy("lang").agg(F.countDistinct("term").alias("terms"))
     totals = groups.join(kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(size, "lang", "left")

@@ -150,7 +150,7 @@ def with_toxicity(
     id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    examples: int = 8192,
+    examples: int = 2048,
     neighbours: int = 15,
     name: str = "toxicity",
 ) -> DataFrame:

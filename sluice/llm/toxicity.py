@@ -11,27 +11,32 @@ can hold a nearer example. The result is exact.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.fingerprints import DIGITS, fingerprint
 from sluice.session import stored
 
-_WORD = re.compile(r"\b[^\W\d_]+\b")  # letters only: no part of a key or a number
+_TERM = re.compile(r"[^\W\d_]+(['’-][^\W\d_]+)*")  # letters only: no key and no number
+_AROUND = """!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»„“”‘’‚‹›…–—¿¡·"""  # signs that may stand around a word
 _PRIOR = 0.05  # votes for the average
 _BLOCK = 64
+_TOGETHER = 256  # texts that are compared with a block at once
+_OFTEN = 20  # a term is common if more than one in so many examples holds it
 
 
 class ExampleIndex:
     """Labelled examples as postings by term, in blocks of which the greatest weights are known.
 
     ``counts`` has, for each example, its terms and how often each occurs;
-    ``factors`` has what a term's frequency is multiplied by. ``read`` counts the
-    blocks that searches have read.
+    ``factors`` has what a term's frequency is multiplied by. Terms that many
+    examples hold have one weight for every place of a block, so that a block is
+    read by one matrix product; those of other terms are listed. ``read`` counts
+    the blocks that searches have read.
     """
 
     def __init__(self, ids: list, toxic: np.ndarray, counts: list[tuple], factors: np.ndarray):
@@ -42,70 +47,95 @@ class ExampleIndex:
         # Examples with the same strongest term stand together, so that most blocks lack most terms.
         order = sorted(np.flatnonzero(used).tolist(), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), i))
         self.ids, self.toxic = [ids[i] for i in order], toxic[order].astype(float)
-        self.blocks = -(-len(order) // _BLOCK)
         rows = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
         terms = np.concatenate([np.empty(0, int), *(vectors[i][0] for i in order)])
         weights = np.concatenate([np.empty(0), *(vectors[i][1] for i in order)])
-        by_term = np.argsort(terms, kind="stable")
-        self.rows, self.posted = rows[by_term], weights[by_term]
-        # One entry for each term and block: where its postings begin, and their greatest weight.
-        cell = terms[by_term] * self.blocks + self.rows // _BLOCK
-        self.begins = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]][: len(cell)])
-        self.sizes = np.diff(self.begins, append=len(cell))
-        self.block = self.rows[self.begins] // _BLOCK
-        self.greatest = np.maximum.reduceat(self.posted, self.begins) if len(cell) else np.empty(0)
-        self.entries = np.searchsorted(terms[by_term][self.begins], np.arange(len(factors) + 1))
+        held = np.bincount(terms, minlength=len(factors))
+        often = held * _OFTEN > len(order)
+        self.common = np.where(often, np.cumsum(often) - 1, -1)
+        self.blocks = np.zeros((-(-len(order) // _BLOCK), int(often.sum()), _BLOCK))
+        dense = often[terms]
+        self.blocks[rows[dense] // _BLOCK, self.common[terms[dense]], rows[dense] % _BLOCK] = weights[dense]
+        self.greatest = self.blocks.max(axis=2)
+        listed = np.flatnonzero(~dense)
+        listed = listed[np.argsort(terms[listed], kind="stable")]
+        self.rows, self.posted = rows[listed], weights[listed]
+        self.begins = np.searchsorted(terms[listed], np.arange(len(factors) + 1))
 
     @staticmethod
     def _weights(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * factors
         return weights / np.sqrt(weights @ weights) if len(weights) else weights
 
-    def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the k nearest examples that share a term; ties go to the earlier place."""
-        first, sizes = self.entries[terms], self.entries[terms + 1] - self.entries[terms]
-        entries = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        asked = np.repeat(self._weights(counts, self.factors[terms]), sizes)
-        bounds = np.bincount(self.block[entries], self.greatest[entries] * asked, self.blocks)
-        order = np.argsort(-bounds, kind="stable")
-        scores, at, step, least = np.zeros(len(self.ids)), 0, 4, 0.0
-        while at < len(order) and bounds[order[at]] > 0 and bounds[order[at]] >= least - 1e-9:
-            chosen = np.zeros(self.blocks, bool)
-            chosen[order[at : at + step]] = True
-            at, step = at + step, 2 * step
-            mine = chosen[self.block[entries]]
-            begins, sizes = self.begins[entries[mine]], self.sizes[entries[mine]]
-            postings = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-            scores += np.bincount(self.rows[postings], self.posted[postings] * np.repeat(asked[mine], sizes), len(scores))
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        self.read += min(at, len(order))
-        scores = scores.round(9)
-        places = np.flatnonzero((scores >= round(least, 9)) & (scores > 0))
-        places = places[np.argsort(-scores[places], kind="stable")][:k]
-        return places, scores[places]
-
-    def score(self, terms: np.ndarray, counts: np.ndarray, k: int, own=None) -> tuple[float, list]:
-        """Share of toxic votes, each weighted by cosine, with a small vote for the average; and the voters.
-
-        An example never votes on itself: ``own`` is the id of the text.
-        """
-        if not len(terms):
-            return self.unseen, []
-        places, cosines = self.nearest(terms, counts, k + 1)
-        others = [n for n, i in enumerate(places.tolist()) if own is None or self.ids[i] != own][:k]
-        places, cosines = places[others], cosines[others]
-        share = (cosines @ self.toxic[places] + _PRIOR * self.prior) / (cosines.sum() + _PRIOR)
-        return float(min(1.0, share)), [self.ids[i] for i in places]
-
+    def nearest(self, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of the k examples nearest to each text, of those that share a term with it.
 
-def _words(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").lower())
+        Entry i says that text ``texts[i]`` (ascending from 0) holds term ``terms[i]`` ``counts[i]`` times. Ties go to the earlier place.
+        """
+        size = int(texts[-1]) + 1 if len(texts) else 0
+        asked = (1 + np.log(counts)) * self.factors[terms]
+        asked /= np.sqrt(np.bincount(texts, asked * asked, size))[texts]
+        common, places = self.common[terms], len(self.blocks) * _BLOCK
+        rare = common < 0
+        begins, sizes = self.begins[terms[rare]], self.begins[terms[rare] + 1] - self.begins[terms[rare]]
+        postings = np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        cells = np.repeat(texts[rare] * places, sizes) + self.rows[postings]
+        scores = np.bincount(cells, self.posted[postings] * np.repeat(asked[rare], sizes), size * places).astype(float)
+        scores = scores.reshape(size, len(self.blocks), _BLOCK)
+        vectors = np.zeros((size, self.blocks.shape[1]))
+        vectors[texts[~rare], common[~rare]] = asked[~rare]
+
+        bounds = vectors @ self.greatest.T + scores.max(axis=2)
+        rank = np.argsort(np.argsort(-bounds, axis=1, kind="stable"), axis=1)
+        least, at, step = np.zeros(size), 0, 4
+        while at < len(self.blocks):
+            read = (rank >= at) & (rank < at + step) & (bounds > 0) & (bounds >= least[:, None] - 1e-9)
+            for block in np.flatnonzero(read.any(axis=0)):
+                asking = np.flatnonzero(read[:, block])
+                scores[asking, block] += vectors[asking] @ self.blocks[block]
+            more = np.flatnonzero(read.any(axis=1))
+            if places > k and len(more):
+                least[more] = np.partition(scores[more].reshape(-1, places), -k, axis=1)[:, -k]
+            self.read += int(read.sum())
+            at, step = at + step, 2 * step
+        found = []
+        for row, low in zip(scores.reshape(size, places).round(9), least.round(9)):
+            near = np.flatnonzero((row >= low) & (row > 0))
+            near = near[np.argsort(-row[near], kind="stable")][:k]
+            found.append((near, row[near]))
+        return found
 
+    def score(self, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, k: int, own: list) -> list[tuple[float, list]]:
+        """For each text: the share of toxic votes, weighted by cosine, with a small vote for the average; and the voters.
 
-def _term_counts(text: str | None, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    found = Counter(map(terms.get, _words(text)))
-    found.pop(None, None)
-    return np.fromiter(found.keys(), np.int32, len(found)), np.fromiter(found.values(), np.int32, len(found))
+        An example never votes on itself: ``own`` has the ids of the texts.
+        """
+        out = [(self.unseen, [])] * len(own)
+        for start in range(0, len(own), _TOGETHER):
+            a, b = np.searchsorted(texts, (start, start + _TOGETHER))
+            with_terms, row = np.unique(texts[a:b], return_inverse=True)
+            for i, (places, cosines) in zip(with_terms.tolist(), self.nearest(row, terms[a:b], counts[a:b], k + 1)):
+                others = [n for n, place in enumerate(places.tolist()) if own[i] is None or self.ids[place] != own[i]][:k]
+                places, cosines = places[others], cosines[others]
+                share = (cosines @ self.toxic[places] + _PRIOR * self.prior) / (cosines.sum() + _PRIOR)
+                out[i] = float(min(1.0, share)), [self.ids[place] for place in places]
+        return out
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Lower-cased words of each text, without the signs around them; null has none."""
+    split = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+    ends = np.r_[0, np.cumsum(pc.list_value_length(split).to_numpy())]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pc.utf8_trim(split.flatten(), characters=_AROUND))
+
+
+def _term_counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which text holds which term how often, by text and term."""
+    words = _words(texts)
+    found = pc.fill_null(pc.index_in(words.values, value_set=terms), -1).to_numpy()
+    cells = np.repeat(np.arange(len(texts)) * len(terms), np.diff(words.offsets.to_numpy())) + found
+    cells, counts = np.unique(cells[found >= 0], return_counts=True)
+    return cells // max(1, len(terms)), cells % max(1, len(terms)), counts
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, id: str, text: str, label: str, most: int) -> DataFrame:
@@ -122,8 +152,8 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, id: str, text: str, la
     return examples.groupBy("alike", "toxic").agg(F.min(F.struct("id", "text")).alias("first")).select("first.*", "toxic")
 
 
-def toxic_terms(examples: DataFrame) -> tuple[dict[str, int], np.ndarray]:
-    """Numbered terms that toxic examples use more often than clean ones, and the weight of each.
+def toxic_terms(examples: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """Terms that toxic examples use more often than clean ones, and the weight of each.
 
     A term counts once for each example. Its weight is the correlation between
     holding the term and being toxic. A word of one toxic
@@ -131,17 +161,17 @@ def toxic_terms(examples: DataFrame) -> tuple[dict[str, int], np.ndarray]:
     """
 
     def words(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(_words(t.as_py()))) for t in texts], pa.list_(pa.string()))
+        return pa.array([sorted(filter(_TERM.fullmatch, set(t))) for t in _words(texts).to_pylist()], pa.list_(pa.string()))
 
     toxic, total = examples.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     if not toxic or toxic == total:
-        return {}, np.empty(0)
+        return pa.array([], pa.string()), np.empty(0)
     used = examples.select("toxic", F.explode(F.arrow_udf(words, "array<string>")("text")).alias("term"))
     a, n, clean = F.col("a").cast("double"), F.col("n").cast("double"), total - toxic
     apart = a * (clean - (n - a)) - (n - a) * (toxic - a)
     found = used.groupBy("term").agg(F.sum("toxic").alias("a"), F.count("*").alias("n")).where((apart > 0) & (n < total) & (a > 1))
     table = found.select("term", (apart / F.sqrt(n * (total - n) * toxic * clean)).alias("weight")).orderBy("term").toArrow()
-    return {term: i for i, term in enumerate(table["term"].to_pylist())}, table["weight"].to_numpy()
+    return table["term"].combine_chunks().cast(pa.string()), table["weight"].to_numpy()
 
 
 def with_toxicity(
@@ -171,19 +201,19 @@ def with_toxicity(
     def used(batches):
         total = np.zeros(len(words.value), np.int64)
         for batch in batches:
-            for t in batch.column(0):
-                total[_term_counts(t.as_py(), words.value)[0]] += 1
+            total += np.bincount(_term_counts(batch.column(0), words.value)[1], minlength=len(total))
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32()), pa.array(total[found])], ["term", "n"])
 
     def counted(batches):
         for batch in batches:
-            found = [_term_counts(t.as_py(), words.value) for t in batch.column(2)]
-            columns = [batch.column(0), batch.column(1), *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "toxic", "terms", "counts"])
+            texts, *found = _term_counts(batch.column(2), words.value)
+            ends = pa.array(np.searchsorted(texts, np.arange(len(batch) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x, pa.int32())) for x in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["id", "toxic", "terms", "counts"])
 
     factors = np.full(len(terms), np.log(1 + docs.count()) + 1)
-    if terms:
+    if len(terms):
         frequency = docs.select(text).mapInArrow(used, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
         factors[frequency["term"].to_numpy()] -= np.log(1 + frequency["n"].to_numpy())
     schema = f"id {dict(known.dtypes)['id']}, toxic int, terms array<int>, counts array<int>"
@@ -192,7 +222,7 @@ def with_toxicity(
     index = spark.sparkContext.broadcast(ExampleIndex(rows["id"].to_pylist(), rows["toxic"].to_numpy(), list(zip(*lists)), factors * weights))
 
     def scored(texts: pa.Array, own: pa.Array) -> pa.Array:
-        out = [index.value.score(*_term_counts(t.as_py(), words.value), neighbours, i.as_py()) for t, i in zip(texts, own)]
+        out = index.value.score(*_term_counts(texts, words.value), neighbours, own.to_pylist())
         ids = pa.array([e for _, e in out], pa.list_(pa.from_numpy_dtype(np.int64) if id_is_long else pa.string()))
         return pa.StructArray.from_arrays([pa.array([s for s, _ in out], pa.float64()), ids], ["score", "evidence"])
 

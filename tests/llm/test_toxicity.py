@@ -13,27 +13,30 @@ def test_nearest_examples_match_all_cosines():
     weigh = lambda c: np.where(c > 0, 1 + np.log(np.maximum(c, 1)), 0) * idf
     rows = np.array([weigh(c) for c in counts[index.ids]])
     rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    for query in rng.poisson(0.15, (200, 30)):
-        terms = np.flatnonzero(query)
-        if len(terms):
-            w = weigh(query)
-            cosines = rows @ (w / np.linalg.norm(w))
-            places, found = index.nearest(terms, query[terms], 15)
-            best = np.lexsort((np.arange(len(rows)), -cosines.round(9)))[:15]  # places follow the index's own order
-            assert list(places) == list(best[cosines[best] > 0])
-            assert np.allclose(found, cosines[places])
+    queries = rng.poisson(0.15, (200, 30))
+    queries = queries[queries.any(axis=1)]
+    texts, terms = np.nonzero(queries)
+    found = index.nearest(texts, terms, queries[texts, terms], 15)
+    assert len(found) == len(queries)
+    for query, (places, near) in zip(queries, found):
+        w = weigh(query)
+        cosines = rows @ (w / np.linalg.norm(w))
+        best = np.lexsort((np.arange(len(rows)), -cosines.round(9)))[:15]  # places follow the index's own order
+        assert list(places) == list(best[cosines[best] > 0])
+        assert np.allclose(near, cosines[places])
 
 
 def test_blocks_without_near_examples_are_not_read():
     counts = [(np.array([group, 40]), np.array([3, 1])) for group in range(40) for _ in range(64)]
     index = ExampleIndex(list(range(len(counts))), np.arange(len(counts)) % 2, counts, np.r_[np.full(40, 5.0), 0.1])
-    places, _ = index.nearest(np.array([7, 40]), np.array([1, 1]), 15)
+    [(places, _)] = index.nearest(np.array([0, 0]), np.array([7, 40]), np.array([1, 1]), 15)
     assert {index.ids[i] // 64 for i in places} == {7} and index.read <= 4
 
 
 def test_an_example_does_not_vote_on_itself():
     index = ExampleIndex([1, 2], np.array([1, 0]), [(np.array([0]), np.array([1]))] * 2, np.ones(1))
-    assert [index.score(np.array([0]), np.array([1]), 5, own)[1] for own in (1, 2, 3)] == [[2], [1], [1, 2]]
+    found = index.score(np.array([0, 1, 3]), np.zeros(3, int), np.ones(3, int), 5, [1, 2, 9, 3])
+    assert [voters for _, voters in found] == [[2], [1], [], [1, 2]]
 
 
 def test_held_out_documents_are_told_apart(spark, sf01):

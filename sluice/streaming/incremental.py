@@ -4,6 +4,8 @@
   row per (account, period); each micro-batch rebuilds only the billing
   periods whose pairs changed, never all of bronze. A later row for an
   account and period replaces the earlier one, which thereby stops counting.
+* The transactions' source rows are kept by key, in buckets, together with
+  the quarantine of all rows that do not count (any more).
 * Work orders and invoice pages need no state: each micro-batch of new files
   is mapped, validated and appended to the accepted and quarantine tables,
   one folder per batch, so a replayed batch replaces its own output.
@@ -22,6 +24,7 @@ from sluice.plans import billing as billing_plan
 from sluice.plans import finance as finance_plan
 from sluice.sources.files import FileFeed, stream_landed_files, write_batch
 from sluice.sources.tables import PartitionVersionedTable
+from sluice.streaming.keyed import KeyedTable, merge_stream
 from sluice.streaming.upsert import latest_per_key
 
 TRANSACTION_SOURCE_COLUMNS = (
@@ -96,23 +99,25 @@ def billing_summary_incremental(
     return query
 
 
-def rejected_from_state(bronze: DataFrame, transactions: PartitionVersionedTable) -> DataFrame:
-    """The transaction quarantine consistent with the streamed state: rows
-    with an account but no period, and rows that are not the current winner
-    of their (account, period)."""
-    rows = bronze.where(F.col("account_id").isNotNull())
-    winners = transactions.read()
-    missing = rows.where(F.col("billing_period").isNull()).withColumn(
-        "_dq_reason", F.lit(billing_plan.MISSING_PERIOD)
-    )
-    with_period = rows.where(F.col("billing_period").isNotNull())
-    if winners is not None:
-        with_period = with_period.join(
-            winners.select("_source_file", "line_no"), ["_source_file", "line_no"], "left_anti"
-        )
-    superseded = with_period.withColumn("_dq_reason", F.lit(billing_plan.DUPLICATE_PERIOD))
-    cols = ["account_id", "billing_period", "service_zone", "amount_billed", "_dq_reason", "_source_file", "_ingest_ts"]
-    return missing.select(*cols).unionByName(superseded.select(*cols))
+def transaction_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+    """The table that :func:`transactions_incremental` keeps: the latest row of every account and period."""
+    return KeyedTable(spark, path, ("account_id", "billing_period"), billing_plan.LATEST_ORDER, buckets)
+
+
+def transactions_incremental(bronze_stream: DataFrame, transactions: KeyedTable, checkpoint: str) -> StreamingQuery:
+    """Keep the source rows of all transactions and their quarantine current with a stream of bronze billing rows."""
+    rows = bronze_stream.where(F.col("account_id").isNotNull())
+    return merge_stream(rows.select(*transactions.keys, *TRANSACTION_SOURCE_COLUMNS), transactions, checkpoint, "transactions_incremental")
+
+
+def transaction_rejects(transactions: KeyedTable) -> DataFrame | None:
+    """The quarantine as the stream has written it: rows without a period, and rows
+    that a later one of their account and period has replaced."""
+    lost = transactions.replaced()
+    if lost is None:
+        return None
+    reason = F.when(F.col("billing_period").isNull(), billing_plan.MISSING_PERIOD).otherwise(billing_plan.DUPLICATE_PERIOD)
+    return lost.select("account_id", "billing_period", "service_zone", "amount_billed", reason.alias("_dq_reason"), "_source_file", "_ingest_ts")
 
 
 def workorder_stream(

@@ -130,10 +130,11 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     of 0. An empty table gives an empty result. Other columns play no part.
     """
     counts = stored(term_counts(docs, text, lang, source), "terms")
-    known = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs).drop("docs")
-    kept = stored(counts.join(known, ["lang", "term"]).select("lang", "source", "term", "n", "n_lang"), "terms")
+    known = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs"), F.min("source").alias("first")).where(F.col("docs") >= least_docs).drop("docs")
+    kept = stored(counts.join(known, ["lang", "term"]).select("lang", "source", "term", "n", "n_lang", (F.col("source") == F.col("first")).alias("first")), "terms")
     groups = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((lang, "lang"), (source, "source")))).distinct()
-    size = kept.groupBy("lang").agg(F.countDistinct("term").alias("terms"))
-    totals = groups.join(kept.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(size, "lang", "left")
+    sums = stored(kept.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count_if("first").alias("firsts")), "totals")
+    size = sums.groupBy("lang").agg(F.sum("firsts").alias("terms"))  # each term counts with the first of its sources
+    totals = groups.join(sums.drop("firsts"), ["lang", "source"], "left").join(size, "lang", "left")
     totals = stored(totals.select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"), F.coalesce("terms", F.lit(0)).alias("terms")), "totals")
     return _between_sources(kept, totals).union(_telling_terms(kept, totals, most))

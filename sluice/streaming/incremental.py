@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.plans import billing as billing_plan
 from sluice.plans import finance as finance_plan
+from sluice.session import few_listing_tasks
 from sluice.sources.files import FileFeed, stream_landed_files, write_batch
 from sluice.sources.tables import PartitionVersionedTable
 from sluice.streaming.keyed import KeyedTable, merge_stream
@@ -87,15 +88,16 @@ def billing_summary_incremental(
         written = spark.read.parquet(f"{transactions.data_path}/v={batch_id}")
         summary.write(billing_plan.fct_consumption_billing(written), batch_id, parts)
 
-    query = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .queryName("billing_summary_incremental")
-        .start()
-    )
-    query.awaitTermination()
+    with few_listing_tasks(bronze_stream.sparkSession):
+        query = (
+            latest.writeStream.outputMode("update")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .queryName("billing_summary_incremental")
+            .start()
+        )
+        query.awaitTermination()
     return query
 
 

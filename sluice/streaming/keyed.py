@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.dedup import flag_latest
+from sluice.session import few_listing_tasks
 
 
 @dataclass
@@ -102,12 +103,13 @@ class KeyedTable:
 
 def merge_stream(stream: DataFrame, table: KeyedTable, checkpoint: str, name: str = "merge_stream") -> StreamingQuery:
     """Bring ``table`` up to date with all that the stream holds now, then stop; the next call resumes from ``checkpoint``."""
-    query = (
-        stream.writeStream.foreachBatch(lambda rows, batch_id: table.merge(rows, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .queryName(name)
-        .start()
-    )
-    query.awaitTermination()
+    with few_listing_tasks(stream.sparkSession):
+        query = (
+            stream.writeStream.foreachBatch(lambda rows, batch_id: table.merge(rows, batch_id))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .queryName(name)
+            .start()
+        )
+        query.awaitTermination()
     return query

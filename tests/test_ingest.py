@@ -275,3 +275,18 @@ def test_a_feed_without_files_has_an_empty_table(spark, tmp_dir):
     _write(f"{tmp_dir}/landing/billing/a.csv", "account_id,billing_period\nA1,2024-01\n", 1_700_000_000)
     ingest_files(spark, _feed(f"{tmp_dir}/landing"), f"{tmp_dir}/bronze", f"{tmp_dir}/ck")
     assert [r.account_id for r in _bronze(spark, tmp_dir).collect()] == ["A1"]
+
+
+def test_many_small_documents_share_tasks_and_no_task_reads_them_all(spark, tmp_dir):
+    most = 4 * spark.sparkContext.defaultParallelism
+    os.makedirs(f"{tmp_dir}/erp")
+    for i in range(most + 40):
+        with open(f"{tmp_dir}/erp/p{i}.json", "w") as f:
+            f.write(f'{{"page": {i}}}')
+    query = ingest_files(spark, FileFeed("many", f"{tmp_dir}/erp", "json"), f"{tmp_dir}/bronze", f"{tmp_dir}/checkpoint")
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup(str(query.runId))
+    stages = [tracker.getStageInfo(s) for job in jobs for s in tracker.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= most
+    assert min(stage.numTasks for stage in stages if stage and stage.name.startswith("json at")) > 1
+    assert read_bronze(spark, f"{tmp_dir}/bronze").agg({"page": "sum"}).first()[0] == sum(range(most + 40))

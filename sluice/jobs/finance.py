@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.plans import finance as plan
-from sluice.sources.files import FileFeed, ingest_files, latest_batches, read_bronze
+from sluice.sources.files import BATCH_FILES, FileFeed, ingest_files, latest_batches, read_bronze
 from sluice.sources.tables import Warehouse
 
 
@@ -59,7 +59,7 @@ def ingest_finance(
     spark: SparkSession,
     layout: FinanceLayout,
     arrivals: DataFrame | None = None,
-    max_files_per_trigger: int | None = 1000,
+    max_files_per_trigger: int | None = BATCH_FILES,
 ) -> Warehouse:
     """Append newly landed page and work-order files to their bronze tables."""
     wh = Warehouse(spark, layout.warehouse_root)
@@ -113,7 +113,7 @@ def refresh_finance(
     spark: SparkSession,
     layout: FinanceLayout,
     arrivals: DataFrame | None = None,
-    max_files_per_trigger: int | None = 1000,
+    max_files_per_trigger: int | None = BATCH_FILES,
 ) -> DataFrame:
     """Run the finance job once; returns the spend summary as written."""
     run_ts = datetime.now(timezone.utc)

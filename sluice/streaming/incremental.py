@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sluice.plans import billing as billing_plan
 from sluice.plans import finance as finance_plan
 from sluice.session import few_listing_tasks
-from sluice.sources.files import FileFeed, stream_landed_files, write_batch
+from sluice.sources.files import BATCH_FILES, FileFeed, stream_landed_files, write_batch
 from sluice.sources.tables import PartitionVersionedTable
 from sluice.streaming.keyed import KeyedTable, merge_stream
 from sluice.streaming.upsert import latest_per_key
@@ -129,7 +129,7 @@ def workorder_stream(
     rejected_path: str,
     checkpoint_root: str,
     arrivals: DataFrame | None = None,
-    max_files_per_trigger: int | None = 1000,
+    max_files_per_trigger: int | None = BATCH_FILES,
 ) -> None:
     """Reconcile and validate newly landed work-order files of every feed and
     append them to the accepted and quarantine tables."""
@@ -164,7 +164,7 @@ def invoice_stream(
     rejected_path: str,
     checkpoint: str,
     arrivals: DataFrame | None = None,
-    max_files_per_trigger: int | None = 1000,
+    max_files_per_trigger: int | None = BATCH_FILES,
 ) -> StreamingQuery:
     """Explode newly landed invoice pages into the header, line and
     quarantine tables."""

@@ -290,3 +290,16 @@ def test_many_small_documents_share_tasks_and_no_task_reads_them_all(spark, tmp_
     assert max(stage.numTasks for stage in stages if stage) <= most
     assert min(stage.numTasks for stage in stages if stage and stage.name.startswith("json at")) > 1
     assert read_bronze(spark, f"{tmp_dir}/bronze").agg({"page": "sum"}).first()[0] == sum(range(most + 40))
+
+
+def test_many_landing_folders_are_looked_through_by_few_tasks(spark, tmp_dir):
+    most = 4 * spark.sparkContext.defaultParallelism
+    for i in range(most + 40):
+        _write(f"{tmp_dir}/erp/run_{i}/p.json", f'{{"page": {i}}}', 1_700_000_000)
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup(None))
+    ingest_files(spark, FileFeed("folders", f"{tmp_dir}/erp", "json"), f"{tmp_dir}/bronze", f"{tmp_dir}/checkpoint")
+    jobs = set(tracker.getJobIdsForGroup(None)) - earlier  # those that ran ahead of the stream
+    stages = [tracker.getStageInfo(s) for job in jobs for s in tracker.getJobInfo(job).stageIds]
+    assert 1 < max(stage.numTasks for stage in stages if stage) <= most
+    assert read_bronze(spark, f"{tmp_dir}/bronze").agg({"page": "sum"}).first()[0] == sum(range(most + 40))
